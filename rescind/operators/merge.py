@@ -1,13 +1,14 @@
 """Apply the order-line change feed to the line extract.
 
 Each candidate version of a line is ranked by ``(version time, is a change,
-update_id)``: extract rows carry ``last_modified_ts``, changes their
-``event_ts``. The winner per line is the largest rank, so
+update_id, earlier arrival)``: extract rows carry ``last_modified_ts``,
+changes their ``event_ts``. The winner per line is the largest rank, so
 
 * a change that happened before the extract row's last change (a replay) loses,
 * on equal times a change beats the extract row, and the larger ``update_id``
   wins among changes,
-* a redelivered copy has the same rank and content, so it counts once,
+* a redelivered copy has the same rank and content, so it counts once; should
+  two deliveries of one ``update_id`` differ, the first to arrive is kept,
 * a ``D`` winner removes the line.
 
 Picking a maximum is associative and ignores arrival order, so the same
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from rescind.sources.schemas import LINE_IMAGE_COLUMNS, ORDER_ITEMS
 
 # Columns of a version candidate, in rank order first, then the line image.
-RANK = ["version_ts", "is_change", "update_id"]
+RANK = ["version_ts", "is_change", "update_id", "arrival_rank"]
 CANDIDATE_COLUMNS = ["store_order_item_id", *RANK, "op", *LINE_IMAGE_COLUMNS]
 EXTRACT_OP = "E"
 DELETE_OP = "D"
@@ -40,6 +41,7 @@ def extract_candidates(items: DataFrame) -> DataFrame:
         F.col("last_modified_ts").alias("version_ts"),
         F.lit(0).alias("is_change"),
         F.lit(None).cast("bigint").alias("update_id"),
+        F.lit(None).cast("bigint").alias("arrival_rank"),
         F.lit(EXTRACT_OP).alias("op"),
         *LINE_IMAGE_COLUMNS,
     )
@@ -52,6 +54,10 @@ def change_candidates(updates: DataFrame) -> DataFrame:
         F.col("event_ts").alias("version_ts"),
         F.lit(1).alias("is_change"),
         "update_id",
+        # Larger for an earlier arrival, so the first delivery of a change wins.
+        F.timestamp_diff("MICROSECOND", F.col("ingest_ts"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).alias(
+            "arrival_rank"
+        ),
         "op",
         *LINE_IMAGE_COLUMNS,
     )
