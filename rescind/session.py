@@ -18,7 +18,11 @@ RECOMMENDED_CONF = {
 
 
 def local_session(
-    cores: int | str = "*", shuffle_partitions: int = 8, app: str = "rescind", checkpoint_dir: str | None = None
+    cores: int | str = "*",
+    shuffle_partitions: int = 8,
+    app: str = "rescind",
+    checkpoint_dir: str | None = None,
+    extra_conf: dict[str, str] | None = None,
 ) -> SparkSession:
     """A local session for development and tests, with the UI off."""
     builder = (
@@ -30,7 +34,7 @@ def local_session(
     )
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
-    for key, value in RECOMMENDED_CONF.items():
+    for key, value in {**RECOMMENDED_CONF, **(extra_conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
