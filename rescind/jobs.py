@@ -19,6 +19,7 @@ from rescind.config import as_config
 from rescind.functions import expressions as X
 from rescind.operators import approx, classify, daily, merge, windows
 from rescind.plans import checks, publish, refresh, reports
+from rescind.session import shared_folder
 from rescind.sources import (
     fiscal_fields,
     scan_fiscal_calendar,
@@ -267,18 +268,25 @@ def join_daily_denominator(spark: SparkSession, tables_dir: str, as_of: AsOf = N
 
 
 def join_daily_metrics_inner(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
-    r = report_inputs(spark, tables_dir, as_of)
-    store = reports.store_share_daily(r).select("cancelled_date", "store_cancellation_ordershare")
-    upfront = reports.upfront_share_daily(r).select("cancelled_date", "upfront_cancellation_ordershare")
-    return daily.join_daily_metrics_inner(store, upfront)
+    """Store and upfront shares on the dates that have both kinds.
+
+    Equal to ``daily.join_daily_metrics_inner`` over the two share series, but
+    both series come from one aggregation, so each input is scanned once.
+    """
+    both = reports.both_shares_daily(report_inputs(spark, tables_dir, as_of))
+    return both.where(F.col("has_store") & F.col("has_upfront")).select(
+        "cancelled_date", "store_cancellation_ordershare", "upfront_cancellation_ordershare"
+    )
 
 
 def join_daily_metrics_left(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
-    r = report_inputs(spark, tables_dir, as_of)
-    dates = r.lines.select("cancelled_date").distinct()
-    store = reports.store_share_daily(r).select("cancelled_date", "store_cancellation_ordershare")
-    upfront = reports.upfront_share_daily(r).select("cancelled_date", "upfront_cancellation_ordershare")
-    return daily.join_daily_metrics_left(dates, store, upfront)
+    """Every cancellation date with the store and upfront shares where they exist.
+
+    Equal to ``daily.join_daily_metrics_left`` of the cancellation dates and the
+    two share series; the one-pass aggregation already has one row per date.
+    """
+    both = reports.both_shares_daily(report_inputs(spark, tables_dir, as_of))
+    return both.select("cancelled_date", "store_cancellation_ordershare", "upfront_cancellation_ordershare")
 
 
 def agg_sum_of_expression(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
@@ -466,6 +474,22 @@ def report_as_of_backfill(
 
 
 def report_reconciliation(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
-    return checks.report_reconciliation(report_inputs(spark, tables_dir, as_of))
+    """Cross-check the seven reports of one ``as_of``.
+
+    The classified lines and the day-sized order volumes are checkpointed to
+    the shared folder first, so the seven reports read the order lines and
+    store orders once instead of once per report.
+    """
+    shared_folder(spark)
+    r = report_inputs(spark, tables_dir, as_of)
+    stored = reports.ReportInputs(
+        calendar=r.calendar,
+        orders=r.orders,
+        cfg=r.cfg,
+        lines=r.lines.checkpoint(),
+        packed_days=r.packed.checkpoint(),
+        created_days=r.created.checkpoint(),
+    )
+    return checks.report_reconciliation(stored)
 
 

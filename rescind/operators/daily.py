@@ -75,6 +75,56 @@ def upfront_daily(lines: DataFrame) -> DataFrame:
     return agg_distinct_with_sum(filter_upfront_lines(lines), "upfront")
 
 
+def store_upfront_daily(lines: DataFrame) -> DataFrame:
+    """Store-caused and upfront distinct orders and value per date, from one pass over the lines.
+
+    Each line has exactly one kind (its reason decides), so one distinct
+    aggregation keyed by (date, kind) counts both kinds; a second, day-sized
+    aggregation puts them side by side. A kind's columns are null on a date
+    without lines of that kind (its order count is never null otherwise).
+    """
+    is_upfront = F.col("return_reason").isin(*C.UPFRONT_REASONS)
+    per_kind = lines.groupBy("cancelled_date", is_upfront.alias("is_upfront")).agg(
+        F.countDistinct("external_order_id").alias("orders"),
+        F.sum("cost").cast(X.MONEY).alias("amount"),
+    )
+    up = F.col("is_upfront")
+    return per_kind.groupBy("cancelled_date").agg(
+        F.max(F.when(~up, F.col("orders"))).alias("store_cancelled_orders"),
+        F.max(F.when(~up, F.col("amount"))).alias("store_cancellation_amount"),
+        F.max(F.when(up, F.col("orders"))).alias("upfront_cancelled_orders"),
+        F.max(F.when(up, F.col("amount"))).alias("upfront_cancellation_amount"),
+    )
+
+
+def daily_order_volumes(orders: DataFrame, cfg: ReportConfig | None = None) -> DataFrame:
+    """Distinct orders packed and created per day, from one pass over the store orders.
+
+    Each order yields up to two (kind, day) events, one per timestamp inside
+    the window; one distinct aggregation keyed by (day, kind) counts both and
+    a day-sized aggregation puts them side by side. Columns as in
+    ``daily_packed_orders`` and ``daily_created_orders``, keyed by ``day``.
+    """
+    cfg = as_config(cfg)
+    packed = X.in_window("do_packing", cfg.start_ts, cfg.cutoff)
+    created = X.in_window("do_created", cfg.start_ts, cfg.cutoff)
+    events = F.array(
+        F.when(packed, F.struct(F.lit(True).alias("is_packing"), X.day_of("do_packing").alias("day"))),
+        F.when(created, F.struct(F.lit(False).alias("is_packing"), X.day_of("do_created").alias("day"))),
+    )
+    exploded = orders.where(packed | created).select(
+        "external_order_id", F.explode(F.filter(events, lambda e: e.isNotNull())).alias("e")
+    )
+    per_kind = exploded.groupBy(F.col("e.day").alias("day"), F.col("e.is_packing").alias("is_packing")).agg(
+        F.countDistinct("external_order_id").alias("orders")
+    )
+    pk = F.col("is_packing")
+    return per_kind.groupBy("day").agg(
+        F.max(F.when(pk, F.col("orders"))).alias("total_order_do_packing"),
+        F.max(F.when(~pk, F.col("orders"))).alias("total_order_do_created"),
+    )
+
+
 def agg_sum(daily_reason: DataFrame) -> DataFrame:
     """Total cancelled value per date, summed over the per-reason rows."""
     return daily_reason.groupBy("cancelled_date").agg(F.sum("cost").cast(X.MONEY).alias("cancellation_amount"))

@@ -142,13 +142,40 @@ def upfront_cancellation_share(r: ReportInputs) -> DataFrame:
     return windows.join_fiscal_calendar(upfront_share_daily(r), r.fiscal).select(*UPFRONT_COLUMNS)
 
 
+def both_shares_daily(r: ReportInputs) -> DataFrame:
+    """Store and upfront value and order share per cancellation date, side by side.
+
+    The lines are aggregated once for both kinds and, unless the day-sized
+    volumes were given, the store orders once for both denominators, so each
+    input is scanned once. A kind's columns are null on a date without it;
+    ``has_store`` / ``has_upfront`` tell whether the date has lines of that kind.
+    """
+    per_day = daily.store_upfront_daily(r.lines)
+    if r.packed_days is None and r.created_days is None and r.orders is not None:
+        volumes = daily.daily_order_volumes(r.orders, r.cfg).withColumnRenamed("day", "cancelled_date")
+        joined = per_day.join(volumes, "cancelled_date", "left")
+    else:
+        joined = daily.join_daily_denominator(per_day, r.packed, "packing_date")
+        joined = daily.join_daily_denominator(joined, r.created, "created_date")
+    return joined.select(
+        "cancelled_date",
+        F.col("store_cancelled_orders").isNotNull().alias("has_store"),
+        F.col("upfront_cancelled_orders").isNotNull().alias("has_upfront"),
+        "store_cancellation_amount",
+        X.ratio("store_cancelled_orders", "total_order_do_packing").alias("store_cancellation_ordershare"),
+        "upfront_cancellation_amount",
+        X.ratio("upfront_cancelled_orders", "total_order_do_created").alias("upfront_cancellation_ordershare"),
+    )
+
+
 def combined_amount_share(r: ReportInputs) -> DataFrame:
     """Store and upfront amounts and shares side by side, on dates with both kinds.
 
     The amounts are the two share reports' own amounts, which equal the
-    per-reason values split into store and upfront columns.
+    per-reason values split into store and upfront columns. Equal to the inner
+    join of the two share series on date, computed from one pass over each input.
     """
-    both = daily.join_daily_metrics_inner(store_share_daily(r), upfront_share_daily(r))
+    both = both_shares_daily(r).where(F.col("has_store") & F.col("has_upfront"))
     totals = both.withColumns(
         {
             "total_store_upfront_cancellation_amount": (
