@@ -17,7 +17,7 @@ from pyspark.sql.types import DecimalType
 from rescind.config import NO_PARENT_SHIPMENT
 
 MONEY = DecimalType(38, 2)
-_EPOCH_NTZ = "1970-01-01 00:00:00"
+_EPOCH_DATE = "1970-01-01"
 _MICROS_PER_MINUTE = 60_000_000
 
 
@@ -66,11 +66,30 @@ def positive(qty: Column | str) -> Column:
     return _col(qty) > F.lit(0)
 
 
+def _days_since_epoch(ts: Column) -> Column:
+    return F.datediff(ts.cast("date"), date_literal(_EPOCH_DATE)).cast("bigint")
+
+
 def minute_index(ts: Column | str) -> Column:
-    """Whole minutes since 1970-01-01 00:00, rounded down (exact integer arithmetic)."""
-    micros = F.timestamp_diff("MICROSECOND", ntz_literal(_EPOCH_NTZ), _col(ts))
-    whole = micros - F.pmod(micros, F.lit(_MICROS_PER_MINUTE))
-    return (whole / F.lit(_MICROS_PER_MINUTE)).cast("bigint")
+    """Whole wall-clock minutes since 1970-01-01 00:00, rounded down.
+
+    Built from the value's own date, hour and minute fields, so no time zone
+    (and no daylight-saving change) enters the arithmetic.
+    """
+    ts = _col(ts)
+    return _days_since_epoch(ts) * F.lit(1440) + F.hour(ts) * F.lit(60) + F.minute(ts)
+
+
+def wallclock_micros(ts: Column | str) -> Column:
+    """Wall-clock microseconds since 1970-01-01 00:00, independent of any time zone."""
+    ts = _col(ts)
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return (
+        _days_since_epoch(ts) * F.lit(86_400_000_000)
+        + F.hour(ts).cast("bigint") * F.lit(3_600_000_000)
+        + F.minute(ts).cast("bigint") * F.lit(_MICROS_PER_MINUTE)
+        + (seconds * F.lit(1_000_000)).cast("bigint")
+    )
 
 
 def minutes_crossed(start: Column | str, end: Column | str) -> Column:

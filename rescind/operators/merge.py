@@ -25,6 +25,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rescind.functions import expressions as X
 from rescind.sources.schemas import LINE_IMAGE_COLUMNS, ORDER_ITEMS
 
 # Columns of a version candidate, in rank order first, then the line image.
@@ -55,9 +56,7 @@ def change_candidates(updates: DataFrame) -> DataFrame:
         F.lit(1).alias("is_change"),
         "update_id",
         # Larger for an earlier arrival, so the first delivery of a change wins.
-        F.timestamp_diff("MICROSECOND", F.col("ingest_ts"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).alias(
-            "arrival_rank"
-        ),
+        (-X.wallclock_micros("ingest_ts")).alias("arrival_rank"),
         "op",
         *LINE_IMAGE_COLUMNS,
     )
