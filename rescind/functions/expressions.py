@@ -101,6 +101,18 @@ def minutes_crossed(start: Column | str, end: Column | str) -> Column:
     return minute_index(end) - minute_index(start)
 
 
+def first_as_of_after(ts: Column | str) -> Column:
+    """The earliest ``as_of`` whose cutoff (23:59:59 the day before) lies after ``ts``.
+
+    A time before 23:59:59 on its day first counts on the next day's run; a
+    time at or after it (fractions included) on the run after that.
+    """
+    ts = _col(ts)
+    day = ts.cast("date")
+    seconds = F.hour(ts) * F.lit(3600) + F.minute(ts) * F.lit(60) + F.date_part(F.lit("SECOND"), ts)
+    return F.when(seconds < F.lit(86399), F.date_add(day, 1)).otherwise(F.date_add(day, 2))
+
+
 def line_cost(price: Column | str = "unit_price", qty: Column | str = "quantity") -> Column:
     """Exact line value ``unit_price * quantity``; null if either is null."""
     return (_col(price) * _col(qty)).cast(MONEY)

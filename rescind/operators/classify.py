@@ -146,6 +146,27 @@ def cancellation_lines(items: DataFrame, cfg: ReportConfig | None = None, keep:
     )
 
 
+def lines_with_first_as_of(items: DataFrame, cfg: ReportConfig | None = None) -> DataFrame:
+    """``cancellation_lines`` of ``cfg.as_of`` with ``first_as_of``: the earliest run producing each row.
+
+    A later ``as_of`` only moves the cutoff, and every rule bounds its times
+    by the cutoff alone (the reason itself never depends on it). So a row of
+    the latest run is produced by an earlier run exactly when the times its
+    rule bounds by the cutoff lie before that run's cutoff: creation and
+    cancellation for the two store rules, cancellation for not collected.
+    The rows of any earlier ``as_of`` are those with ``first_as_of <= as_of``.
+    """
+    cfg = as_config(cfg)
+    bounded = F.when(
+        F.col("m.branch") == F.lit(NOT_COLLECTED_BRANCH), F.col("do_cancelled")
+    ).otherwise(F.greatest("do_created", "do_cancelled"))
+    return _classified(items, cfg, keep=("do_created", "do_cancelled")).select(
+        *LINE_COLUMNS[:3],
+        F.col("m.return_reason").alias("return_reason"),
+        X.first_as_of_after(bounded).alias("first_as_of"),
+    )
+
+
 def union_all_branches(items: DataFrame, cfg: ReportConfig | None = None) -> DataFrame:
     """The three rules' rows with the rule each came from, keeping duplicates.
 

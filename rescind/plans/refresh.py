@@ -13,15 +13,16 @@ import os
 from datetime import date, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rescind.config import ReportConfig, as_config, today_utc
 from rescind.functions import expressions as X
-from rescind.operators import classify, daily, merge
+from rescind.operators import classify, daily, merge, windows
 from rescind.plans import reports
 from rescind.session import shared_folder
 from rescind.sources import (
+    fiscal_fields,
     scan_fiscal_calendar,
     scan_order_items,
     scan_store_orders,
@@ -206,9 +207,107 @@ def late_change_restatement(items: DataFrame, merged: DataFrame, cfg: ReportConf
 
 # Backfill -----------------------------------------------------------------------------
 
+# As_of days computed together in one plan; a stopped backfill redoes at most one chunk.
+BACKFILL_CHUNK_DAYS = 31
+BACKFILL_SCHEMA = (
+    "year int, period int, week int, date_range string, cancelled_orders bigint, total_orders bigint, "
+    "cancellation_amount decimal(38,2), fy_period_week string, as_of date"
+)
+
+
+def _as_of_range(bucket: Column, last: date) -> Column:
+    """The as_of days from ``bucket`` to ``last``: the runs a row first counted in ``bucket`` reaches."""
+    return F.explode(F.sequence(bucket, X.date_literal(last))).alias("as_of")
 
-def _days(first: date, last: date) -> list[date]:
-    return [first + timedelta(days=i) for i in range((last - first).days + 1)]
+
+def daily_totals_by_as_of(
+    items: DataFrame, orders: DataFrame, first: date, last: date, cfg: ReportConfig | None = None
+) -> DataFrame:
+    """``daily_cancellation_totals`` for every as_of from ``first`` to ``last``, in one plan.
+
+    Lines and store orders are classified once, for ``last``; each row carries
+    the first as_of that counts it (``first_as_of``), raised to ``first`` for
+    the history every run shares. Figures are aggregated per (date, first
+    as_of) and each aggregate is expanded over the as_of days it reaches, so
+    the expansion is day-sized (dates times days in the range) whatever the
+    order volume. An order counts on a date from the earliest first as_of of
+    its lines there; a line's cost from its own.
+    """
+    cfg = as_config(cfg, last)
+    floor = X.date_literal(first)
+    lines = classify.lines_with_first_as_of(items, cfg).select(
+        "cancelled_date", "external_order_id", "cost", F.greatest("first_as_of", floor).alias("bucket")
+    )
+    per_order_bucket = lines.groupBy("cancelled_date", "external_order_id", "bucket").agg(
+        F.sum("cost").alias("cost_sum"),
+        F.count("cost").alias("cost_count"),
+        F.count(F.lit(1)).alias("row_count"),
+    )
+    order_first = F.min("bucket").over(Window.partitionBy("cancelled_date", "external_order_id"))
+    per_bucket = (
+        per_order_bucket.withColumn("is_order_first", F.col("bucket") == order_first)
+        .groupBy("cancelled_date", "bucket")
+        .agg(
+            F.count_if(F.col("is_order_first") & F.col("external_order_id").isNotNull()).alias("new_orders"),
+            F.sum("cost_sum").alias("cost_sum"),
+            F.sum("cost_count").alias("cost_count"),
+        )
+    )
+    cancelled = (
+        per_bucket.select("*", _as_of_range(F.col("bucket"), last))
+        .groupBy("cancelled_date", "as_of")
+        .agg(
+            F.sum("new_orders").alias("cancelled_orders"),
+            F.when(F.sum("cost_count") > 0, F.sum("cost_sum")).cast(X.MONEY).alias("cancellation_amount"),
+        )
+    )
+
+    packing = orders.where(X.in_window("do_packing", cfg.start_ts, cfg.cutoff)).select(
+        X.day_of("do_packing").alias("cancelled_date"),
+        "external_order_id",
+        F.greatest(X.first_as_of_after("do_packing"), floor).alias("bucket"),
+    )
+    packed = (
+        packing.groupBy("cancelled_date", "external_order_id")
+        .agg(F.min("bucket").alias("bucket"))
+        .groupBy("cancelled_date", "bucket")
+        .agg(F.count(F.lit(1)).alias("new_orders"))
+        .select("*", _as_of_range(F.col("bucket"), last))
+        .groupBy("cancelled_date", "as_of")
+        .agg(F.sum("new_orders").alias("total_orders"))
+    )
+    return cancelled.join(packed, ["cancelled_date", "as_of"], "left").select(
+        "as_of", "cancelled_date", "cancelled_orders", "total_orders", "cancellation_amount"
+    )
+
+
+def weekly_totals_by_as_of(
+    items: DataFrame, orders: DataFrame, calendar: DataFrame, first: date, last: date, cfg: ReportConfig | None = None
+) -> DataFrame:
+    """``weekly_totals`` for every as_of from ``first`` to ``last``, with ``as_of``, in one plan."""
+    per_day = daily_totals_by_as_of(items, orders, first, last, cfg)
+    with_weeks = windows.join_fiscal_calendar(per_day, fiscal_fields(calendar))
+    weekly = with_weeks.groupBy("as_of", "year", "period", "week", "week_end_date").agg(
+        F.sum("cancelled_orders").alias("cancelled_orders"),
+        F.sum("total_orders").alias("total_orders"),
+        F.sum("cancellation_amount").cast(X.MONEY).alias("cancellation_amount"),
+    )
+    return weekly.select(
+        *reports.WEEKLY_COLUMNS[:3],
+        X.week_range_label("week_end_date").alias("date_range"),
+        *reports.WEEKLY_COLUMNS[4:7],
+        X.fiscal_week_label("year", "period", "week").alias("fy_period_week"),
+        "as_of",
+    )
+
+
+def _chunks(first: date, last: date, size: int) -> list[tuple[date, date]]:
+    out, lo = [], first
+    while lo <= last:
+        hi = min(last, lo + timedelta(days=size - 1))
+        out.append((lo, hi))
+        lo = hi + timedelta(days=1)
+    return out
 
 
 def report_as_of_backfill(
@@ -219,35 +318,38 @@ def report_as_of_backfill(
     first_as_of: date | str | None = None,
     last_as_of: date | str | None = None,
     cfg: ReportConfig | None = None,
+    chunk_days: int = BACKFILL_CHUNK_DAYS,
 ) -> DataFrame:
     """Weekly totals as they stood on each ``as_of`` from ``first_as_of`` to ``last_as_of``.
 
-    The inputs are first narrowed to what the latest ``as_of`` can use and
-    checkpointed, so each day's run reads a small table instead of the full
-    history. Days already written (a ``_SUCCESS`` marker in their folder) are
-    skipped, so a restarted backfill continues without redoing them.
+    The range is cut into chunks of ``chunk_days`` days; each chunk is one
+    plan (``weekly_totals_by_as_of``) written as ``as_of`` partitions with
+    dynamic overwrite, then marked done. A restarted backfill skips the
+    marked chunks and rewrites a chunk it was stopped in, so it ends with
+    the same rows and no as_of twice.
     """
     last = date.fromisoformat(last_as_of) if isinstance(last_as_of, str) else (last_as_of or today_utc())
     first = date.fromisoformat(first_as_of) if isinstance(first_as_of, str) else (first_as_of or last - timedelta(days=6))
-    base = as_config(cfg, last)
     key = "|".join(sorted(items.inputFiles()) + sorted(orders.inputFiles()))
     root = os.path.join(output_root(spark), "backfill", "weekly_totals-" + hashlib.sha1(key.encode()).hexdigest()[:16])
-
-    narrow_items = items.where(X.before_cutoff("do_cancelled", base.cutoff)).checkpoint()
-    narrow_orders = orders.select("external_order_id", "do_created", "do_packing").where(
-        X.in_window("do_packing", base.start_ts, base.cutoff)
-    ).checkpoint()
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for day in _days(first, last):
-        folder = os.path.join(root, f"as_of={day.isoformat()}")
-        marker = jvm.org.apache.hadoop.fs.Path(os.path.join(folder, "_SUCCESS"))
-        if marker.getFileSystem(conf).exists(marker):
+    for lo, hi in _chunks(first, last, max(1, chunk_days)):
+        marker = jvm.org.apache.hadoop.fs.Path(os.path.join(root, "_chunks", f"{lo.isoformat()}_{hi.isoformat()}"))
+        fs = marker.getFileSystem(conf)
+        if fs.exists(marker):
             continue
-        r = reports.ReportInputs(calendar=calendar, items=narrow_items, orders=narrow_orders, cfg=base.with_as_of(day))
-        reports.weekly_totals(r).write.mode("overwrite").parquet(folder)
+        (
+            weekly_totals_by_as_of(items, orders, calendar, lo, hi, cfg)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("as_of")
+            .parquet(root)
+        )
+        fs.create(marker, True).close()
+    if first > last:
+        return spark.createDataFrame([], BACKFILL_SCHEMA)
     out = spark.read.parquet(root).where(
         (F.col("as_of") >= X.date_literal(first)) & (F.col("as_of") <= X.date_literal(last))
     )
     return out.select(*reports.WEEKLY_COLUMNS, F.col("as_of").cast("date").alias("as_of"))
-
