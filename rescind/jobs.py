@@ -476,14 +476,14 @@ def report_as_of_backfill(
 def report_reconciliation(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     """Cross-check the seven reports of one ``as_of``.
 
-    The classified lines and the day-sized order volumes are checkpointed to
-    the shared folder first, so the seven reports read the order lines and
-    store orders once instead of once per report.
+    The checked calendar, the classified lines and the day-sized order
+    volumes are checkpointed to the shared folder first, so the seven reports
+    read each input once instead of once per report.
     """
     shared_folder(spark)
     r = report_inputs(spark, tables_dir, as_of)
     stored = reports.ReportInputs(
-        calendar=r.calendar,
+        calendar=r.calendar.checkpoint(),
         orders=r.orders,
         cfg=r.cfg,
         lines=r.lines.checkpoint(),

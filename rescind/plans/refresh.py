@@ -1,9 +1,9 @@
 """Runs that write: stored lines, the nightly refresh, incremental refresh, backfill.
 
 Everything is written under ``<shared folder>/rescind`` (the shared folder is
-``spark.checkpoint.dir``). Each output is partitioned by ``as_of`` and written
-with dynamic partition overwrite, so a run replaces exactly its own ``as_of``
-and a rerun after a stop gives the same output as an uninterrupted run.
+``spark.checkpoint.dir``). Each output is partitioned by ``as_of``, and a run
+rewrites exactly its own ``as_of`` folder, so a rerun after a stop gives the
+same output as an uninterrupted run.
 """
 
 from __future__ import annotations
@@ -38,14 +38,12 @@ def output_root(spark: SparkSession) -> str:
 
 
 def write_as_of(df: DataFrame, path: str, as_of: date) -> None:
-    """Write ``df`` as the ``as_of`` partition of ``path``, replacing only that partition."""
-    (
-        df.withColumn("as_of", X.date_literal(as_of))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("as_of")
-        .parquet(path)
-    )
+    """Write ``df`` as the ``as_of`` partition of ``path``, replacing only that partition.
+
+    The partition folder is written as a whole, so an empty result still
+    leaves a readable (empty) partition and replaces any earlier rows.
+    """
+    df.write.mode("overwrite").parquet(os.path.join(path, f"as_of={as_of.isoformat()}"))
 
 
 def read_as_of(spark: SparkSession, path: str, as_of: date) -> DataFrame:
@@ -126,9 +124,10 @@ def nightly_report_refresh(spark: SparkSession, tables_dir: str, cfg: ReportConf
     cfg = as_config(cfg)
     items = scan_order_items(spark, table_path(tables_dir, "store_order_items"))
     orders = scan_store_orders(spark, table_path(tables_dir, "store_orders"))
-    calendar = scan_fiscal_calendar(spark, table_path(tables_dir, "fiscal_calendar"))
-    calendar.count()
     root = output_root(spark)
+    # Checkpointing runs the calendar check once, before anything is written,
+    # and lets all seven reports read the checked calendar without rechecking.
+    calendar = scan_fiscal_calendar(spark, table_path(tables_dir, "fiscal_calendar")).checkpoint()
     stored = persist_cancellation_lines(spark, items, cfg, os.path.join(root, LINES_TABLE))
     return write_reports(spark, _stored_inputs(spark, stored, orders, calendar, cfg), root)
 
@@ -349,7 +348,7 @@ def report_as_of_backfill(
         fs.create(marker, True).close()
     if first > last:
         return spark.createDataFrame([], BACKFILL_SCHEMA)
-    out = spark.read.parquet(root).where(
+    out = spark.read.schema(BACKFILL_SCHEMA).parquet(root).where(
         (F.col("as_of") >= X.date_literal(first)) & (F.col("as_of") <= X.date_literal(last))
     )
     return out.select(*reports.WEEKLY_COLUMNS, F.col("as_of").cast("date").alias("as_of"))

@@ -95,3 +95,11 @@ def test_stopped_backfill_resumes_to_the_same_rows(spark, scratch):
     assert _sorted(once) == _sorted(again)
     assert len(once) == len({(r.as_of, r.year, r.period, r.week) for r in once})
     assert _sorted(part) == _sorted(r for r in once if r.as_of <= date(2026, 12, 25))
+
+
+def test_backfill_before_any_data_is_empty(spark):
+    folder = tables("sf0.001")
+    items, orders, cal = jobs.read_items(spark, folder), jobs.read_orders(spark, folder), jobs.read_calendar(spark, folder)
+    got = refresh.report_as_of_backfill(spark, items, orders, cal, date(2019, 1, 1), date(2019, 1, 3))
+    assert got.count() == 0
+    assert got.columns == [*reports.WEEKLY_COLUMNS, "as_of"]
