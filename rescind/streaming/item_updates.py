@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,8 @@ from rescind.session import shared_folder
 from rescind.sources.schemas import ITEM_UPDATES, ORDER_ITEMS
 
 BASE_BATCH = -1
+# Batch folders are folded into one compacted folder after this many batches.
+COMPACT_EVERY = 32
 
 
 def state_folder(spark: SparkSession, name: str, *key: str) -> str:
@@ -57,13 +60,66 @@ def _batch_path(root: str, table: str, batch_id: int) -> str:
     return os.path.join(root, table, f"batch={batch_id}")
 
 
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _compact_path(root: str, table: str, upto: int) -> str:
+    return os.path.join(root, f"{table}_compact", f"upto={upto}")
+
+
+def latest_compaction(spark: SparkSession, root: str, table: str, before: int | None = None) -> int | None:
+    """The last batch folded into a complete compacted folder of ``table`` (below ``before`` if given)."""
+    hpath, fs = _fs_path(spark, os.path.join(root, f"{table}_compact"))
+    if not fs.exists(hpath):
+        return None
+    done = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if not name.startswith("upto="):
+            continue
+        upto = int(name.split("=", 1)[1])
+        if (before is None or upto < before) and _exists(spark, os.path.join(_compact_path(root, table, upto), "_SUCCESS")):
+            done.append(upto)
+    return max(done) if done else None
+
+
 def read_batches(spark: SparkSession, root: str, table: str, before: int | None = None) -> DataFrame | None:
-    """All completed batch folders of ``table`` (only those before ``before`` if given)."""
+    """Everything written to ``table`` by completed batches (only those before ``before`` if given).
+
+    That is the latest complete compacted folder plus the batch folders after
+    it, so the amount read is bounded by the compacted table and
+    ``compact_every`` batches, not by the number of batches so far.
+    """
+    upto = latest_compaction(spark, root, table, before)
+    parts = [] if upto is None else [spark.read.parquet(_compact_path(root, table, upto))]
     path = os.path.join(root, table)
-    if not _exists(spark, path):
-        return None
-    df = spark.read.parquet(path)
-    return df if before is None else df.where(F.col("batch") < F.lit(before))
+    if _exists(spark, path):
+        keep = F.lit(True)
+        if upto is not None:
+            keep = keep & (F.col("batch") > F.lit(upto))
+        if before is not None:
+            keep = keep & (F.col("batch") < F.lit(before))
+        parts.append(spark.read.parquet(path).where(keep).drop("batch"))
+    return reduce(DataFrame.unionByName, parts) if parts else None
+
+
+def compact_if_due(spark: SparkSession, root: str, table: str, batch_id: int, every: int, fold) -> None:
+    """After every ``every``-th batch, fold all of ``table`` so far into one compacted folder.
+
+    The source is the previous compaction, the batch folders since and this
+    batch's folder, never the folder being written, so replaying a batch
+    rewrites the same compacted rows. Readers ignore a folder without its
+    ``_SUCCESS`` marker.
+    """
+    if every <= 0 or (batch_id + 1) % every:
+        return
+    this_batch = spark.read.parquet(_batch_path(root, table, batch_id))
+    earlier = read_batches(spark, root, table, before=batch_id)
+    source = this_batch if earlier is None else earlier.unionByName(this_batch)
+    fold(source).write.mode("overwrite").parquet(_compact_path(root, table, batch_id))
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -106,6 +162,11 @@ def batch_winners(batch: DataFrame) -> DataFrame:
     return merge.latest_versions(merge.change_candidates(batch))
 
 
+def fold_winners(winners: DataFrame) -> DataFrame:
+    """One winner per line from any number of batches' winners."""
+    return merge.latest_versions(winners.select(*merge.CANDIDATE_COLUMNS))
+
+
 def current_line_table(spark: SparkSession, items: DataFrame, root: str) -> DataFrame:
     """The extract merged with every completed batch's winners."""
     winners = read_batches(spark, root, "winners")
@@ -124,6 +185,7 @@ def stream_item_updates_merge(
     updates_source: str,
     root: str,
     max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Consume the feed under ``root`` and return the current line table.
 
@@ -132,6 +194,7 @@ def stream_item_updates_merge(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch_winners(batch).write.mode("overwrite").parquet(_batch_path(root, "winners", batch_id))
+        compact_if_due(spark, root, "winners", batch_id, compact_every, fold_winners)
 
     _run(feed_stream(spark, updates_source, max_files_per_trigger), os.path.join(root, "checkpoint"), handle)
     return current_line_table(spark, items, root)
@@ -174,6 +237,15 @@ def daily_from_contributions(parts: DataFrame) -> DataFrame:
     )
 
 
+def fold_contributions(parts: DataFrame) -> DataFrame:
+    """Summed contributions per (date, reason), in the shape of one batch's contributions."""
+    return parts.groupBy("cancelled_date", "return_reason").agg(
+        F.sum("cost_sum").cast(X.MONEY).alias("cost_sum"),
+        F.sum("line_count").alias("line_count"),
+        F.sum("valued_count").alias("valued_count"),
+    )
+
+
 def live_daily_reason_cost(
     spark: SparkSession,
     items: DataFrame,
@@ -181,6 +253,7 @@ def live_daily_reason_cost(
     root: str,
     cfg: ReportConfig | None = None,
     max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Maintain daily value per reason under ``root`` while the feed streams in.
 
@@ -208,6 +281,8 @@ def live_daily_reason_cost(
         after = merge.merge_winners(touched, earlier.unionByName(new_winners.select(*merge.CANDIDATE_COLUMNS)))
         delta = contributions(after, cfg, +1).unionByName(contributions(before, cfg, -1))
         delta.write.mode("overwrite").parquet(_batch_path(root, "daily", batch_id))
+        compact_if_due(spark, root, "winners", batch_id, compact_every, fold_winners)
+        compact_if_due(spark, root, "daily", batch_id, compact_every, fold_contributions)
         batch.unpersist()
 
     _run(feed_stream(spark, updates_source, max_files_per_trigger), os.path.join(root, "checkpoint"), handle)

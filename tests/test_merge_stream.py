@@ -170,3 +170,38 @@ def test_incremental_refresh_equals_full_rebuild(spark):
     after = refresh.apply_changes_to_state(state, items, updates, cfg).drop("store_order_item_id")
     rebuilt = classify.cancellation_lines(merge.merge_item_updates(items, updates), cfg)
     assert rows(after) == rows(rebuilt)
+
+
+@pytest.mark.parametrize("every", [1, 2])
+def test_compacted_stream_survives_stop_and_replay(spark, feed, scratch, every):
+    items, updates = feed
+    files = _write_feed_files(sorted(UPDATES, key=lambda u: u[1]), os.path.join(scratch, "staged"), 5)
+    incoming = os.path.join(scratch, "incoming")
+    os.makedirs(incoming)
+    root = os.path.join(scratch, "state")
+    for path in files[:3]:
+        shutil.copy(path, incoming)
+    stream.stream_item_updates_merge(spark, items, incoming, root, max_files_per_trigger=1, compact_every=every)
+    for path in files[3:]:
+        shutil.copy(path, incoming)
+    stream.stream_item_updates_merge(spark, items, incoming, root, max_files_per_trigger=1, compact_every=every)
+    assert stream.latest_compaction(spark, root, "winners") is not None
+    commits = os.path.join(root, "checkpoint", "commits")
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    result = stream.stream_item_updates_merge(spark, items, incoming, root, max_files_per_trigger=1, compact_every=every)
+    assert rows(result) == rows(merge.merge_item_updates(items, updates))
+
+
+def test_compacted_live_daily_cost_matches_rebuild(spark, feed, scratch):
+    items, updates = feed
+    cfg = ReportConfig(as_of=date(2027, 1, 20))
+    staged = os.path.join(scratch, "feed")
+    _write_feed_files(sorted(UPDATES, key=lambda u: u[1]), staged, 5)
+    live = stream.live_daily_reason_cost(
+        spark, items, staged, os.path.join(scratch, "live"), cfg, max_files_per_trigger=1, compact_every=2
+    )
+    expected = daily.daily_reason_cost(classify.cancellation_lines(merge.merge_item_updates(items, updates), cfg))
+    assert rows(live) == rows(expected)
