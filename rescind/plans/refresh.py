@@ -8,8 +8,8 @@ same output as an uninterrupted run.
 
 from __future__ import annotations
 
-import hashlib
 import os
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import reduce
 
@@ -20,7 +20,7 @@ from rescind.config import ReportConfig, as_config, today_utc
 from rescind.functions import expressions as X
 from rescind.operators import classify, daily, merge, windows
 from rescind.plans import reports
-from rescind.session import shared_folder
+from rescind.session import input_fingerprint, shared_folder
 from rescind.sources import (
     fiscal_fields,
     scan_fiscal_calendar,
@@ -329,8 +329,9 @@ def report_as_of_backfill(
     """
     last = date.fromisoformat(last_as_of) if isinstance(last_as_of, str) else (last_as_of or today_utc())
     first = date.fromisoformat(first_as_of) if isinstance(first_as_of, str) else (first_as_of or last - timedelta(days=6))
-    key = "|".join(sorted(items.inputFiles()) + sorted(orders.inputFiles()))
-    root = os.path.join(output_root(spark), "backfill", "weekly_totals-" + hashlib.sha1(key.encode()).hexdigest()[:16])
+    params = repr(replace(as_config(cfg, last), as_of=None))
+    digest = input_fingerprint(spark, items, orders, calendar, extra=params)
+    root = os.path.join(output_root(spark), "backfill", f"weekly_totals-{digest}")
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     for lo, hi in _chunks(first, last, max(1, chunk_days)):

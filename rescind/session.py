@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the reports rely on or benefit from. Time zone: inputs are
 # wall-clock values; UTC keeps any zoned conversion an identity.
@@ -61,3 +62,20 @@ def shared_folder(spark: SparkSession) -> str:
     folder = tempfile.mkdtemp(prefix="rescind-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir().rstrip("/")
+
+
+def input_fingerprint(spark: SparkSession, *frames: DataFrame, extra: str = "") -> str:
+    """A short digest of the files behind ``frames`` (path, size, modification time) and ``extra``.
+
+    Names folders of derived results, so a replaced input file or changed
+    parameters lead to a new folder instead of reusing stale results.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = [extra]
+    for df in frames:
+        for name in sorted(df.inputFiles()):
+            path = jvm.org.apache.hadoop.fs.Path(name)
+            status = path.getFileSystem(conf).getFileStatus(path)
+            parts.append(f"{name}:{status.getLen()}:{status.getModificationTime()}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]

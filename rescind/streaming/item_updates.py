@@ -25,7 +25,6 @@ no point after which a line's state could be dropped.
 
 from __future__ import annotations
 
-import hashlib
 import os
 from functools import reduce
 
@@ -35,7 +34,7 @@ from pyspark.sql import functions as F
 from rescind.config import ReportConfig, as_config
 from rescind.functions import expressions as X
 from rescind.operators import classify, merge
-from rescind.session import shared_folder
+from rescind.session import input_fingerprint, shared_folder
 from rescind.sources.schemas import ITEM_UPDATES, ORDER_ITEMS
 
 BASE_BATCH = -1
@@ -43,9 +42,9 @@ BASE_BATCH = -1
 COMPACT_EVERY = 32
 
 
-def state_folder(spark: SparkSession, name: str, *key: str) -> str:
-    """A folder under the shared folder, named after the job and its inputs."""
-    digest = hashlib.sha1("|".join(key).encode()).hexdigest()[:16]
+def state_folder(spark: SparkSession, name: str, items: DataFrame, *key: str) -> str:
+    """A folder under the shared folder, named after the job, the line extract's files and ``key``."""
+    digest = input_fingerprint(spark, items, extra="|".join(key))
     return os.path.join(shared_folder(spark), "rescind", "stream", f"{name}-{digest}")
 
 
@@ -202,7 +201,7 @@ def stream_item_updates_merge(
 
 def run_stream_merge(spark: SparkSession, items: DataFrame, updates_source: str) -> DataFrame:
     """Stream the whole feed and write the resulting current line table to the shared folder."""
-    root = state_folder(spark, "merge", updates_source, *sorted(items.inputFiles()))
+    root = state_folder(spark, "merge", items, updates_source)
     current = stream_item_updates_merge(spark, items, updates_source, root)
     path = os.path.join(root, "current_lines")
     current.write.mode("overwrite").parquet(path)
@@ -294,5 +293,5 @@ def run_live_daily_reason_cost(
 ) -> DataFrame:
     """Stream the whole feed into a live daily table in the shared folder and return it."""
     cfg = as_config(cfg)
-    root = state_folder(spark, "daily", updates_source, str(cfg.as_of), *sorted(items.inputFiles()))
+    root = state_folder(spark, "daily", items, updates_source, repr(cfg))
     return live_daily_reason_cost(spark, items, updates_source, root, cfg)

@@ -103,3 +103,16 @@ def test_backfill_before_any_data_is_empty(spark):
     got = refresh.report_as_of_backfill(spark, items, orders, cal, date(2019, 1, 1), date(2019, 1, 3))
     assert got.count() == 0
     assert got.columns == [*reports.WEEKLY_COLUMNS, "as_of"]
+
+
+def test_changed_parameters_get_their_own_folder(spark):
+    folder = tables("sf0.001")
+    items, orders, cal = jobs.read_items(spark, folder), jobs.read_orders(spark, folder), jobs.read_calendar(spark, folder)
+    day = date(2026, 12, 1)
+    plain = refresh.report_as_of_backfill(spark, items, orders, cal, day, day).collect()
+    # A later window start drops history, so its totals must differ from the plain run's.
+    later = ReportConfig(start_ts=datetime(2026, 11, 1))
+    narrow = refresh.report_as_of_backfill(spark, items, orders, cal, day, day, cfg=later).collect()
+    want = reports.weekly_totals(reports.ReportInputs(calendar=cal, items=items, orders=orders, cfg=later.with_as_of(day)))
+    assert _sorted(r[:-1] for r in narrow) == _sorted(want.collect())
+    assert _sorted(narrow) != _sorted(plain)
