@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegerType, LongType, ShortType, StructType
 
@@ -90,10 +90,14 @@ def validated_calendar(calendar: DataFrame) -> DataFrame:
     """Fail any plan that reads a calendar with a repeated date or a missing field.
 
     A repeated date would multiply every report row joined to it. The check is
-    a window over the calendar (a few thousand rows), evaluated lazily.
+    one hash aggregation by date over the calendar (a few thousand rows),
+    evaluated lazily inside the plan that reads it.
     """
     cal = conform(calendar, _calendar_fields_schema(), "fiscal_calendar")
-    per_date = F.count(F.lit(1)).over(Window.partitionBy("date"))
+    fields = [name for name in schemas.CALENDAR_FIELDS if name != "date"]
+    per_date = cal.groupBy("date").agg(
+        F.count(F.lit(1)).alias("_rows_of_date"), *[F.first(name).alias(name) for name in fields]
+    )
     any_null = F.lit(False)
     for name in schemas.CALENDAR_FIELDS:
         any_null = any_null | F.col(name).isNull()
@@ -102,7 +106,7 @@ def validated_calendar(calendar: DataFrame) -> DataFrame:
         .when(any_null, F.raise_error(F.lit("fiscal_calendar: a required field is null")))
         .otherwise(F.lit(True))
     )
-    return cal.withColumn("_rows_of_date", per_date).where(ok).drop("_rows_of_date")
+    return per_date.where(ok).select(*schemas.CALENDAR_FIELDS)
 
 
 def _calendar_fields_schema() -> StructType:
