@@ -482,13 +482,14 @@ def report_reconciliation(spark: SparkSession, tables_dir: str, as_of: AsOf = No
     """
     shared_folder(spark)
     r = report_inputs(spark, tables_dir, as_of)
+    packed, created = daily.split_order_volumes(daily.daily_order_volumes(r.orders, r.cfg).checkpoint())
     stored = reports.ReportInputs(
         calendar=r.calendar.checkpoint(),
         orders=r.orders,
         cfg=r.cfg,
         lines=r.lines.checkpoint(),
-        packed_days=r.packed.checkpoint(),
-        created_days=r.created.checkpoint(),
+        packed_days=packed,
+        created_days=created,
     )
     return checks.report_reconciliation(stored)
 

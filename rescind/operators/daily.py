@@ -125,6 +125,17 @@ def daily_order_volumes(orders: DataFrame, cfg: ReportConfig | None = None) -> D
     )
 
 
+def split_order_volumes(volumes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``daily_order_volumes`` as the two series of ``daily_packed_orders`` and ``daily_created_orders``."""
+    packed = volumes.where(F.col("total_order_do_packing").isNotNull()).select(
+        F.col("day").alias("packing_date"), "total_order_do_packing"
+    )
+    created = volumes.where(F.col("total_order_do_created").isNotNull()).select(
+        F.col("day").alias("created_date"), "total_order_do_created"
+    )
+    return packed, created
+
+
 def agg_sum(daily_reason: DataFrame) -> DataFrame:
     """Total cancelled value per date, summed over the per-reason rows."""
     return daily_reason.groupBy("cancelled_date").agg(F.sum("cost").cast(X.MONEY).alias("cancellation_amount"))

@@ -69,9 +69,8 @@ def persist_cancellation_lines(
 
 
 def _stored_inputs(spark: SparkSession, stored_lines: DataFrame, orders: DataFrame, calendar: DataFrame, cfg: ReportConfig) -> reports.ReportInputs:
-    """Report inputs over stored lines, with the day-sized order volumes checkpointed once."""
-    packed = daily.daily_packed_orders(orders, cfg).checkpoint()
-    created = daily.daily_created_orders(orders, cfg).checkpoint()
+    """Report inputs over stored lines, with the day-sized order volumes computed and checkpointed once."""
+    packed, created = daily.split_order_volumes(daily.daily_order_volumes(orders, cfg).checkpoint())
     return reports.ReportInputs(
         calendar=calendar,
         orders=orders,

@@ -6,7 +6,6 @@ from datetime import date
 
 import pytest
 from conftest import odd_tables, tables
-from pyspark.sql import functions as F
 
 from rescind import jobs
 from rescind.operators import daily
@@ -61,13 +60,7 @@ def test_combined_equals_inner_join_of_share_reports(spark, folder):
 @pytest.mark.parametrize("folder", _folders())
 def test_order_volumes_equal_the_two_denominators(spark, folder):
     r = jobs.report_inputs(spark, folder, AS_OF)
-    volumes = daily.daily_order_volumes(r.orders, r.cfg)
-    packed = volumes.where(F.col("total_order_do_packing").isNotNull()).select(
-        F.col("day").alias("packing_date"), "total_order_do_packing"
-    )
-    created = volumes.where(F.col("total_order_do_created").isNotNull()).select(
-        F.col("day").alias("created_date"), "total_order_do_created"
-    )
+    packed, created = daily.split_order_volumes(daily.daily_order_volumes(r.orders, r.cfg))
     assert _sorted(packed) == _sorted(r.packed)
     assert _sorted(created) == _sorted(r.created)
 
