@@ -37,22 +37,27 @@ AsOf = date | str | None
 
 
 def read_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines of ``tables_dir``, checked on entry."""
     return scan_order_items(spark, table_path(tables_dir, "store_order_items"))
 
 
 def read_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store-order headers of ``tables_dir``, checked on entry."""
     return scan_store_orders(spark, table_path(tables_dir, "store_orders"))
 
 
 def read_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order-line change feed of ``tables_dir``, checked on entry."""
     return scan_item_updates(spark, table_path(tables_dir, "order_item_updates"))
 
 
 def read_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The checked fiscal calendar of ``tables_dir``."""
     return scan_fiscal_calendar(spark, table_path(tables_dir, "fiscal_calendar"))
 
 
 def report_inputs(spark: SparkSession, tables_dir: str, as_of: AsOf = None, with_orders: bool = True) -> reports.ReportInputs:
+    """Inputs shared by the reports of one ``as_of``; ``with_orders=False`` for reports that need no orders."""
     return reports.ReportInputs(
         calendar=read_calendar(spark, tables_dir),
         items=read_items(spark, tables_dir),
@@ -87,36 +92,44 @@ def scan_fiscal_calendar_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def classify_home_delivery(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Cancelled home-delivery lines labelled upfront or store rejection."""
     return classify.classify_home_delivery(read_items(spark, tables_dir), as_config(None, as_of))
 
 
 def classify_click_collect(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Cancelled click-and-collect lines labelled store rejection or free delivery."""
     return classify.classify_click_collect(read_items(spark, tables_dir), as_config(None, as_of))
 
 
 def classify_not_collected(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Lines of any store cancelled after units were made ready for collection."""
     return classify.classify_not_collected(read_items(spark, tables_dir), as_config(None, as_of))
 
 
 def cancellation_lines(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Every cancelled line with its reason, cost and date, from one pass over the lines."""
     return _lines(spark, tables_dir, as_of)
 
 
 def union_all_branches(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """The three rules' rows with the rule each came from, duplicates kept."""
     return classify.union_all_branches(read_items(spark, tables_dir), as_config(None, as_of))
 
 
 def case_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both two-way reason labels for every line, with no store or date filter."""
     return classify.case_classify(read_items(spark, tables_dir))
 
 
 def filter_reason_in(spark: SparkSession, tables_dir: str, as_of: AsOf = None, reasons=C.STORE_REASONS) -> DataFrame:
+    """Cancellation lines with one of ``reasons`` (default: the four store-caused ones)."""
     return classify.filter_reason_in(_lines(spark, tables_dir, as_of), reasons)
 
 
 def filter_reason_not_in(
     spark: SparkSession, tables_dir: str, as_of: AsOf = None, reasons=C.UPFRONT_REASONS
 ) -> DataFrame:
+    """Cancellation lines with none of ``reasons`` (default: drop upfront rejections)."""
     return classify.filter_reason_not_in(_lines(spark, tables_dir, as_of), reasons)
 
 
@@ -206,18 +219,22 @@ def _fiscal(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def str_fiscal_week_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each calendar day with its compact fiscal week label, such as FY21P1W2."""
     return _fiscal(spark, tables_dir).select("date", X.fiscal_week_label("year", "period", "week").alias("fy_period_week"))
 
 
 def str_period_week_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each calendar day with its period-and-week label, such as 'P1 - W2'."""
     return _fiscal(spark, tables_dir).select("date", X.period_week_label("period", "week").alias("period_week"))
 
 
 def str_period_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each calendar day with its period label, such as 'P1'."""
     return _fiscal(spark, tables_dir).select("date", X.period_label("period").alias("period_number"))
 
 
 def date_week_range_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each fiscal week end with its Monday-to-Sunday date-range label."""
     weeks = _fiscal(spark, tables_dir).select("week_end_date").distinct()
     return weeks.select("week_end_date", X.week_range_label("week_end_date").alias("date_range"))
 
@@ -226,42 +243,52 @@ def date_week_range_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_reason_cost(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Cancelled value per cancellation date and reason."""
     return daily.daily_reason_cost(_lines(spark, tables_dir, as_of))
 
 
 def daily_packed_orders(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Distinct orders packed per day over all stores."""
     return daily.daily_packed_orders(read_orders(spark, tables_dir), as_config(None, as_of))
 
 
 def daily_created_orders(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Distinct orders created per day over all stores."""
     return daily.daily_created_orders(read_orders(spark, tables_dir), as_config(None, as_of))
 
 
 def daily_cancellation_totals(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per date: distinct cancelled orders, orders packed and total cancelled value."""
     return reports.daily_totals(report_inputs(spark, tables_dir, as_of))
 
 
 def agg_sum(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Total cancelled value per date, summed from the per-reason values."""
     return daily.agg_sum(daily.daily_reason_cost(_lines(spark, tables_dir, as_of)))
 
 
 def agg_count_distinct(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Exact distinct cancelled orders per cancellation date."""
     return daily.agg_count_distinct(_lines(spark, tables_dir, as_of))
 
 
 def agg_distinct_with_sum(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Distinct store-cancelled orders and store-caused value per date, in one grouping."""
     return daily.store_daily(_lines(spark, tables_dir, as_of))
 
 
 def agg_conditional_sum(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Each day's value split into store-caused and upfront columns."""
     return daily.agg_conditional_sum(daily.daily_reason_cost(_lines(spark, tables_dir, as_of)))
 
 
 def math_order_share(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Cancelled orders over orders packed, per cancellation date."""
     return daily.math_order_share(reports.daily_totals(report_inputs(spark, tables_dir, as_of)))
 
 
 def join_daily_denominator(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Store-cancelled orders per date beside that day's packed orders."""
     r = report_inputs(spark, tables_dir, as_of)
     joined = daily.join_daily_denominator(daily.store_daily(r.lines), r.packed, "packing_date")
     return joined.select("cancelled_date", "store_cancelled_orders", "total_order_do_packing")
@@ -290,6 +317,7 @@ def join_daily_metrics_left(spark: SparkSession, tables_dir: str, as_of: AsOf =
 
 
 def agg_sum_of_expression(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Per shared date: total store plus upfront amount and order share."""
     combined = reports.combined_amount_share(report_inputs(spark, tables_dir, as_of))
     return combined.select(
         "cancelled_date",
@@ -299,12 +327,14 @@ def agg_sum_of_expression(spark: SparkSession, tables_dir: str, as_of: AsOf = No
 
 
 def agg_weekly_reaggregate(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Daily cancellation totals summed per fiscal week."""
     return reports.weekly_rollup(report_inputs(spark, tables_dir, as_of)).select(
         "year", "period", "week", "week_end_date", "cancelled_orders", "total_orders", "cancellation_amount"
     )
 
 
 def distinct_rows(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Distinct cancellation dates with their fiscal year, week and period."""
     return reports.cancellation_dates(report_inputs(spark, tables_dir, as_of, with_orders=False))
 
 
@@ -318,28 +348,33 @@ def _baselines(spark: SparkSession, tables_dir: str, as_of: AsOf) -> DataFrame:
 
 
 def window_trailing_avg_84(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Daily value per reason with its mean over the previous 84 rows."""
     return _baselines(spark, tables_dir, as_of).select("cancelled_date", "return_reason", "cost", "moving_cost")
 
 
 def window_trailing_avg_28(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Daily value per reason with its mean over the previous 28 rows."""
     return _baselines(spark, tables_dir, as_of).select(
         "cancelled_date", "return_reason", "cost", "moving_cost_4_weeks"
     )
 
 
 def window_relative_deviation(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """How far each day's value per reason lies from its two trailing baselines."""
     return windows.with_deviations(_baselines(spark, tables_dir, as_of)).select(
         "cancelled_date", "return_reason", "var", "var_4_weeks"
     )
 
 
 def window_lag_52(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Each fiscal week's measures 52 rows earlier in chronological order (0 when none)."""
     r = report_inputs(spark, tables_dir, as_of)
     lagged = windows.year_ago(reports.weekly_totals(r), reports.WEEKLY_MEASURES, r.cfg.ly_rows)
     return lagged.select("year", "period", "week", "cancelled_orders_ly", "total_orders_ly", "cancellation_amount_ly")
 
 
 def join_fiscal_calendar(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Daily value per reason with fiscal fields; dates missing from the calendar keep nulls."""
     r = report_inputs(spark, tables_dir, as_of, with_orders=False)
     return windows.join_fiscal_calendar(r.daily_reason, r.fiscal).select(
         "cancelled_date", "return_reason", "cost", "year", "period", "week", "week_end_date"
@@ -356,30 +391,37 @@ def sort_chronological(spark: SparkSession, tables_dir: str, as_of: AsOf = None)
 
 
 def cancellation_trend(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """The main trend report: daily value per reason, trailing baselines, deviations, fiscal labels."""
     return reports.cancellation_trend(report_inputs(spark, tables_dir, as_of, with_orders=False))
 
 
 def store_cancellation_share(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Daily store-caused value and store-cancelled orders over orders packed."""
     return reports.store_cancellation_share(report_inputs(spark, tables_dir, as_of))
 
 
 def upfront_cancellation_share(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Daily upfront-rejection value and upfront-rejected orders over orders created."""
     return reports.upfront_cancellation_share(report_inputs(spark, tables_dir, as_of))
 
 
 def combined_amount_share(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Store and upfront amounts and shares side by side on dates with both."""
     return reports.combined_amount_share(report_inputs(spark, tables_dir, as_of))
 
 
 def cancellation_date_dim(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Date dimension of all cancellation dates with fiscal fields and labels."""
     return reports.cancellation_date_dim(report_inputs(spark, tables_dir, as_of, with_orders=False))
 
 
 def weekly_totals(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Fiscal-week totals of cancelled orders, orders packed and cancelled value."""
     return reports.weekly_totals(report_inputs(spark, tables_dir, as_of))
 
 
 def weekly_summary_ly(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Weekly totals beside the same measures 52 weeks earlier, in chronological order."""
     return reports.weekly_summary_ly(report_inputs(spark, tables_dir, as_of))
 
 
@@ -387,10 +429,12 @@ def weekly_summary_ly(spark: SparkSession, tables_dir: str, as_of: AsOf = None)
 
 
 def approx_daily_cancelled_orders(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Sketch-estimated distinct cancelled orders per cancellation date."""
     return approx.approx_daily_cancelled_orders(_lines(spark, tables_dir, as_of))
 
 
 def approx_store_cancellation_share(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Sketch-estimated daily store cancellation share."""
     r = report_inputs(spark, tables_dir, as_of)
     return approx.approx_store_cancellation_share(r.lines, r.orders, r.cfg)
 
@@ -405,6 +449,7 @@ def merge_item_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_change_restatement(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Days and reasons whose cancelled value changed once the change feed was applied."""
     cfg = as_config(None, as_of)
     items = read_items(spark, tables_dir)
     merged = merge.merge_item_updates(items, read_updates(spark, tables_dir))
@@ -434,18 +479,22 @@ def live_daily_reason_cost(spark: SparkSession, tables_dir: str, as_of: AsOf = N
 
 
 def persist_cancellation_lines(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Classify the lines once and store them for ``as_of``; returns the stored rows."""
     return refresh.persist_cancellation_lines(spark, read_items(spark, tables_dir), as_config(None, as_of))
 
 
 def publish_report_views(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Publish the seven reports as named views; one row per view with its row count."""
     return publish.publish_report_views(spark, report_inputs(spark, tables_dir, as_of))
 
 
 def nightly_report_refresh(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Validate inputs, build and write all seven reports for ``as_of``; one row per report."""
     return refresh.nightly_report_refresh(spark, tables_dir, as_config(None, as_of))
 
 
 def incremental_report_refresh(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Apply the change feed, rewrite the seven reports for ``as_of``, return the new trend."""
     return refresh.incremental_report_refresh(
         spark,
         items=read_items(spark, tables_dir),
