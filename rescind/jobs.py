@@ -425,6 +425,11 @@ def weekly_summary_ly(spark: SparkSession, tables_dir: str, as_of: AsOf = None)
     return reports.weekly_summary_ly(report_inputs(spark, tables_dir, as_of))
 
 
+def weekly_reason_cost(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Fiscal-week cancelled value per reason beside the value 52 weeks earlier."""
+    return reports.weekly_reason_cost(report_inputs(spark, tables_dir, as_of, with_orders=False))
+
+
 # Approximate dashboards ------------------------------------------------------------
 
 

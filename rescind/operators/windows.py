@@ -55,14 +55,15 @@ def chronological_order() -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in CHRONOLOGICAL]
 
 
-def year_ago(df: DataFrame, measures: list[str], rows: int = 52) -> DataFrame:
+def year_ago(df: DataFrame, measures: list[str], rows: int = 52, by: str | None = None) -> DataFrame:
     """Add ``<measure>_ly``: the value ``rows`` rows earlier in chronological order.
 
     Positions count rows, so a missing week shifts later comparisons. 0 when no
-    such row exists; a null value there stays null. The window is unpartitioned
-    by definition; the weekly series has one row per fiscal week.
+    such row exists; a null value there stays null. Without ``by`` the window
+    is unpartitioned, as the weekly series has one row per fiscal week; with
+    ``by`` each value of that column has its own series.
     """
-    w = Window.orderBy(*chronological_order())
+    w = (Window.partitionBy(by) if by else Window).orderBy(*chronological_order())
     return df.withColumns({f"{m}_ly": F.lag(F.col(m), rows, 0).over(w) for m in measures})
 
 

@@ -50,6 +50,9 @@ SUMMARY_COLUMNS = WEEKLY_COLUMNS + [
     "cancelled_orders_ly", "total_orders_ly", "cancellation_amount_ly", "period_week", "period_number",
 ]
 WEEKLY_MEASURES = ["cancelled_orders", "total_orders", "cancellation_amount"]
+WEEKLY_REASON_COLUMNS = [
+    "year", "period", "week", "fy_period_week", "date_range", "return_reason", "cost", "cost_ly",
+]
 
 
 @dataclass
@@ -245,6 +248,24 @@ def weekly_summary_ly(r: ReportInputs) -> DataFrame:
     return summary_from_weekly(weekly_totals(r), r.cfg.ly_rows)
 
 
+def weekly_reason_cost(r: ReportInputs) -> DataFrame:
+    """Fiscal-week cancelled value per reason beside the same reason's value 52 weeks earlier.
+
+    Daily values per reason are summed per fiscal week (dates outside the
+    calendar form one null week). ``cost_ly`` is the value 52 rows earlier in
+    that reason's chronological weekly series, 0 when no such row exists; the
+    window is partitioned by reason, so each partition holds one row per week.
+    """
+    with_weeks = windows.join_fiscal_calendar(r.daily_reason, r.fiscal)
+    weekly = with_weeks.groupBy("year", "period", "week", "week_end_date", "return_reason").agg(
+        F.sum("cost").cast(X.MONEY).alias("cost")
+    )
+    lagged = windows.year_ago(weekly, ["cost"], r.cfg.ly_rows, by="return_reason")
+    return _fiscal_label(lagged.withColumn("date_range", X.week_range_label("week_end_date"))).select(
+        *WEEKLY_REASON_COLUMNS
+    )
+
+
 REPORTS = {
     "cancellation_trend": cancellation_trend,
     "store_cancellation_share": store_cancellation_share,
