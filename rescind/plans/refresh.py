@@ -9,6 +9,7 @@ same output as an uninterrupted run.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date, timedelta
 from functools import reduce
@@ -88,10 +89,13 @@ def write_reports(spark: SparkSession, r: reports.ReportInputs, root: str) -> Da
     """
     as_of = r.cfg.as_of
     paths = {name: os.path.join(root, "reports", view) for name, view in reports.VIEW_NAMES.items()}
-    for name, fn in reports.REPORTS.items():
-        if name == "weekly_summary_ly":
-            continue
-        write_as_of(fn(r), paths[name], as_of)
+    independent = [(name, fn) for name, fn in reports.REPORTS.items() if name != "weekly_summary_ly"]
+    # Each report is a separate, day-sized job; submitting them together lets
+    # the scheduler run their tasks side by side instead of one job at a time.
+    with ThreadPoolExecutor(max_workers=len(independent)) as pool:
+        futures = [pool.submit(write_as_of, fn(r), paths[name], as_of) for name, fn in independent]
+        for future in futures:
+            future.result()
     weekly = read_as_of(spark, paths["weekly_totals"], as_of).drop("as_of")
     write_as_of(reports.summary_from_weekly(weekly, r.cfg.ly_rows), paths["weekly_summary_ly"], as_of)
     counts = [
