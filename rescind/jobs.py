@@ -19,7 +19,7 @@ from rescind.config import as_config
 from rescind.functions import expressions as X
 from rescind.operators import approx, classify, daily, merge, windows
 from rescind.plans import checks, publish, refresh, reports
-from rescind.session import shared_folder
+from rescind.session import run_together, shared_folder
 from rescind.sources import (
     fiscal_fields,
     scan_fiscal_calendar,
@@ -536,12 +536,17 @@ def report_reconciliation(spark: SparkSession, tables_dir: str, as_of: AsOf = No
     """
     shared_folder(spark)
     r = report_inputs(spark, tables_dir, as_of)
-    packed, created = daily.split_order_volumes(daily.daily_order_volumes(r.orders, r.cfg).checkpoint())
+    calendar, lines, volumes = run_together(
+        r.calendar.checkpoint,
+        r.lines.checkpoint,
+        daily.daily_order_volumes(r.orders, r.cfg).checkpoint,
+    )
+    packed, created = daily.split_order_volumes(volumes)
     stored = reports.ReportInputs(
-        calendar=r.calendar.checkpoint(),
+        calendar=calendar,
         orders=r.orders,
         cfg=r.cfg,
-        lines=r.lines.checkpoint(),
+        lines=lines,
         packed_days=packed,
         created_days=created,
     )

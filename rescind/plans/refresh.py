@@ -9,10 +9,9 @@ same output as an uninterrupted run.
 from __future__ import annotations
 
 import os
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date, timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from rescind.config import ReportConfig, as_config, today_utc
 from rescind.functions import expressions as X
 from rescind.operators import classify, daily, merge, windows
 from rescind.plans import reports
-from rescind.session import input_fingerprint, shared_folder
+from rescind.session import input_fingerprint, run_together, shared_folder
 from rescind.sources import (
     fiscal_fields,
     scan_fiscal_calendar,
@@ -69,9 +68,18 @@ def persist_cancellation_lines(
     return read_as_of(spark, path, cfg.as_of).select(*classify.LINE_COLUMNS, "as_of")
 
 
-def _stored_inputs(spark: SparkSession, stored_lines: DataFrame, orders: DataFrame, calendar: DataFrame, cfg: ReportConfig) -> reports.ReportInputs:
+def _stored_inputs(
+    spark: SparkSession,
+    stored_lines: DataFrame,
+    orders: DataFrame,
+    calendar: DataFrame,
+    cfg: ReportConfig,
+    volumes: DataFrame | None = None,
+) -> reports.ReportInputs:
     """Report inputs over stored lines, with the day-sized order volumes computed and checkpointed once."""
-    packed, created = daily.split_order_volumes(daily.daily_order_volumes(orders, cfg).checkpoint())
+    if volumes is None:
+        volumes = daily.daily_order_volumes(orders, cfg).checkpoint()
+    packed, created = daily.split_order_volumes(volumes)
     return reports.ReportInputs(
         calendar=calendar,
         orders=orders,
@@ -92,10 +100,7 @@ def write_reports(spark: SparkSession, r: reports.ReportInputs, root: str) -> Da
     independent = [(name, fn) for name, fn in reports.REPORTS.items() if name != "weekly_summary_ly"]
     # Each report is a separate, day-sized job; submitting them together lets
     # the scheduler run their tasks side by side instead of one job at a time.
-    with ThreadPoolExecutor(max_workers=len(independent)) as pool:
-        futures = [pool.submit(write_as_of, fn(r), paths[name], as_of) for name, fn in independent]
-        for future in futures:
-            future.result()
+    run_together(*[partial(write_as_of, fn(r), paths[name], as_of) for name, fn in independent])
     weekly = read_as_of(spark, paths["weekly_totals"], as_of).drop("as_of")
     write_as_of(reports.summary_from_weekly(weekly, r.cfg.ly_rows), paths["weekly_summary_ly"], as_of)
     counts = [
@@ -131,8 +136,11 @@ def nightly_report_refresh(spark: SparkSession, tables_dir: str, cfg: ReportConf
     # Checkpointing runs the calendar check once, before anything is written,
     # and lets all seven reports read the checked calendar without rechecking.
     calendar = scan_fiscal_calendar(spark, table_path(tables_dir, "fiscal_calendar")).checkpoint()
-    stored = persist_cancellation_lines(spark, items, cfg, os.path.join(root, LINES_TABLE))
-    return write_reports(spark, _stored_inputs(spark, stored, orders, calendar, cfg), root)
+    stored, volumes = run_together(
+        partial(persist_cancellation_lines, spark, items, cfg, os.path.join(root, LINES_TABLE)),
+        lambda: daily.daily_order_volumes(orders, cfg).checkpoint(),
+    )
+    return write_reports(spark, _stored_inputs(spark, stored, orders, calendar, cfg, volumes), root)
 
 
 # Change feed ---------------------------------------------------------------------------------

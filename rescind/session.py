@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,3 +80,15 @@ def input_fingerprint(spark: SparkSession, *frames: DataFrame, extra: str = "")
             status = path.getFileSystem(conf).getFileStatus(path)
             parts.append(f"{name}:{status.getLen()}:{status.getModificationTime()}")
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+
+
+def run_together(*steps):
+    """Run independent Spark actions at once (one thread each) and return their results in order.
+
+    Each step submits its own jobs; submitting them together lets the
+    scheduler fill the cluster with tasks of all of them. The first failure
+    is raised after every step has finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
