@@ -14,6 +14,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from conftest import tables
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from rescind.config import ReportConfig
 from rescind.operators import classify, daily, merge
@@ -205,3 +207,39 @@ def test_compacted_live_daily_cost_matches_rebuild(spark, feed, scratch):
     )
     expected = daily.daily_reason_cost(classify.cancellation_lines(merge.merge_item_updates(items, updates), cfg))
     assert rows(live) == rows(expected)
+
+
+@st.composite
+def extract_and_feed(draw):
+    """A made-up extract (with copies) and change feed (with replays, redeliveries, ties and deletes)."""
+    moments = [h(k) for k in range(6)]
+    extract = []
+    for i in range(1, draw(st.integers(min_value=1, max_value=12)) + 1):
+        row = line(i, draw(st.sampled_from(moments)), qty=draw(st.integers(min_value=0, max_value=3)))
+        extract.extend([row] * draw(st.integers(min_value=1, max_value=2)))
+    updates = []
+    deliveries = 0
+    for _ in range(draw(st.integers(min_value=0, max_value=25))):
+        deliveries += 1
+        ingest = h(100 + deliveries)
+        if updates and draw(st.integers(min_value=0, max_value=3)) == 0:
+            again = draw(st.sampled_from(updates))
+            if draw(st.booleans()):
+                updates.append((again[0], ingest, *again[2:]))  # the same change delivered again
+            else:
+                updates.append(change(again[0], ingest, again[2], "U", again[4], qty=draw(st.integers(0, 9))))
+            continue
+        uid = draw(st.integers(min_value=1, max_value=40))
+        op = draw(st.sampled_from(["I", "U", "U", "D"]))
+        updates.append(change(uid, ingest, draw(st.integers(min_value=1, max_value=14)), op,
+                              draw(st.sampled_from(moments)), qty=draw(st.integers(min_value=0, max_value=9))))
+    return extract, updates
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(case=extract_and_feed())
+def test_merge_matches_brute_force_on_generated_feeds(spark, case):
+    extract, updates = case
+    items = spark.createDataFrame(extract, schemas.ORDER_ITEMS)
+    feed_df = spark.createDataFrame(updates, schemas.ITEM_UPDATES)
+    assert rows(merge.merge_item_updates(items, feed_df)) == brute_force(extract, updates)
