@@ -94,10 +94,14 @@ def merge_winners(items: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def write_current_lines(spark: SparkSession, merged: DataFrame, name: str = "current_lines") -> DataFrame:
-    """Write the merged line table to the shared folder and return it as read back."""
-    from rescind.session import shared_folder
+    """Write the merged line table to the shared folder and return it as read back.
 
-    path = os.path.join(shared_folder(spark), "rescind", name)
+    The folder is named by the inputs' fingerprint, so merging other tables
+    never overwrites it while its rows are still being read.
+    """
+    from rescind.session import input_fingerprint, shared_folder
+
+    path = os.path.join(shared_folder(spark), "rescind", f"{name}-{input_fingerprint(spark, merged)}")
     merged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*ORDER_ITEMS.fieldNames())
 

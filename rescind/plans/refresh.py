@@ -37,6 +37,16 @@ def output_root(spark: SparkSession) -> str:
     return os.path.join(shared_folder(spark), "rescind")
 
 
+def input_root(spark: SparkSession, *frames: DataFrame) -> str:
+    """The output folder of runs over the inputs behind ``frames``.
+
+    Named by the inputs' fingerprint, so runs over other tables (or replaced
+    files) never overwrite these outputs, while a rerun over the same inputs
+    rewrites them in place.
+    """
+    return os.path.join(output_root(spark), f"inputs-{input_fingerprint(spark, *frames)}")
+
+
 def write_as_of(df: DataFrame, path: str, as_of: date) -> None:
     """Write ``df`` as the ``as_of`` partition of ``path``, replacing only that partition.
 
@@ -63,7 +73,7 @@ def persist_cancellation_lines(
     lines, and none of them rescans the order lines.
     """
     cfg = as_config(cfg)
-    path = path or os.path.join(output_root(spark), LINES_TABLE)
+    path = path or os.path.join(input_root(spark, items), LINES_TABLE)
     write_as_of(classify.cancellation_lines(items, cfg), path, cfg.as_of)
     return read_as_of(spark, path, cfg.as_of).select(*classify.LINE_COLUMNS, "as_of")
 
@@ -132,10 +142,11 @@ def nightly_report_refresh(spark: SparkSession, tables_dir: str, cfg: ReportConf
     cfg = as_config(cfg)
     items = scan_order_items(spark, table_path(tables_dir, "store_order_items"))
     orders = scan_store_orders(spark, table_path(tables_dir, "store_orders"))
-    root = output_root(spark)
+    calendar = scan_fiscal_calendar(spark, table_path(tables_dir, "fiscal_calendar"))
+    root = input_root(spark, items, orders, calendar)
     # Checkpointing runs the calendar check once, before anything is written,
     # and lets all seven reports read the checked calendar without rechecking.
-    calendar = scan_fiscal_calendar(spark, table_path(tables_dir, "fiscal_calendar")).checkpoint()
+    calendar = calendar.checkpoint()
     stored, volumes = run_together(
         partial(persist_cancellation_lines, spark, items, cfg, os.path.join(root, LINES_TABLE)),
         lambda: daily.daily_order_volumes(orders, cfg).checkpoint(),
@@ -183,7 +194,7 @@ def incremental_report_refresh(
     so rows after a changed date reflect the change.
     """
     cfg = as_config(cfg)
-    root = output_root(spark)
+    root = input_root(spark, items, updates, orders, calendar)
     if state is None:
         empty = merge.change_candidates(updates).limit(0)
         state = line_state(merge.merge_winners(items, empty), cfg)

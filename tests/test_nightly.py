@@ -42,19 +42,39 @@ def test_bad_calendar_fails_before_writing(spark, scratch):
     assert written == []
 
 
+def _root(spark, folder):
+    return refresh.input_root(spark, jobs.read_items(spark, folder), jobs.read_orders(spark, folder), jobs.read_calendar(spark, folder))
+
+
 def test_rerun_rewrites_the_same_reports(spark):
     as_of = date(2025, 6, 6)
     folder = tables("sf0.001")
     cfg = ReportConfig(as_of=as_of)
+    root = _root(spark, folder)
     first = _sorted(refresh.nightly_report_refresh(spark, folder, cfg))
-    snapshot = {name: _sorted(refresh.read_report(spark, name, as_of)) for name in reports.REPORTS}
+    snapshot = {name: _sorted(refresh.read_report(spark, name, as_of, root)) for name in reports.REPORTS}
     second = _sorted(refresh.nightly_report_refresh(spark, folder, cfg))
     assert first == second
     direct = reports.build_reports(jobs.report_inputs(spark, folder, as_of))
     for name in reports.REPORTS:
-        again = refresh.read_report(spark, name, as_of)
+        again = refresh.read_report(spark, name, as_of, root)
         assert _sorted(again) == snapshot[name], name
         assert _sorted(again.select(*direct[name].columns)) == _sorted(direct[name]), name
     counts = {r.report: r.row_count for r in refresh.nightly_report_refresh(spark, folder, cfg).collect()}
     assert counts[reports.VIEW_NAMES["weekly_summary_ly"]] == counts[reports.VIEW_NAMES["weekly_totals"]]
-    assert refresh.read_report(spark, "cancellation_trend", as_of).where(F.col("cost").isNull()).count() >= 0
+    assert refresh.read_report(spark, "cancellation_trend", as_of, root).where(F.col("cost").isNull()).count() >= 0
+
+
+def test_outputs_of_other_tables_are_kept_apart(spark):
+    as_of = date(2025, 7, 7)
+    cfg = ReportConfig(as_of=as_of)
+    small, larger = tables("sf0.001"), tables("sf0.01")
+    assert _root(spark, small) != _root(spark, larger)
+    first = refresh.nightly_report_refresh(spark, small, cfg)
+    refresh.nightly_report_refresh(spark, larger, cfg).collect()
+    direct = reports.build_reports(jobs.report_inputs(spark, small, as_of))
+    counts = {r.report: r.row_count for r in first.collect()}
+    assert counts[reports.VIEW_NAMES["cancellation_trend"]] == direct["cancellation_trend"].count()
+    merged_small = jobs.merge_item_updates(spark, small)
+    jobs.merge_item_updates(spark, larger).collect()
+    assert merged_small.count() == jobs.merge_item_updates(spark, small).count()
