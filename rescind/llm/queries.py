@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from rescind.llm import toxicity
+from rescind.llm import line_dedup, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,3 +23,8 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", held_out().alias("held_out"), toxicity.score_text(model).alias("t")).select(
         "doc_id", "held_out", "t.score", (F.col("t.score") >= 0.5).cast("int").alias("predicted"), "t.passages"
     )
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the runs of 50 or more words cut that stood in an earlier one."""
+    return line_dedup.remove_repeated_lines(table(spark, folder, "documents"))
