@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from rescind.llm import line_dedup, toxicity
+from rescind.llm import jaccard_join, line_dedup, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,3 +28,8 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the runs of 50 or more words cut that stood in an earlier one."""
     return line_dedup.remove_repeated_lines(table(spark, folder, "documents"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of every document's shingle set and the class of near duplicates it is in."""
+    return jaccard_join.near_duplicate_classes(table(spark, folder, "documents"))

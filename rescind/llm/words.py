@@ -104,3 +104,31 @@ def hash_words(texts: pa.Array, separators: np.ndarray) -> Iterator[Words]:
         row = np.searchsorted(text_starts, start, "right") - 1
         yield Words(first, last, row, start - text_starts[row], end - text_starts[row], hashes)
         first = last
+
+
+def shingle_sets(texts: pa.Array, size: int = 5) -> Iterator[np.ndarray]:
+    """Per text, the sorted distinct hashes of its runs of ``size`` words.
+
+    A text with fewer words is one shingle as a whole; one without words has none.
+    Words are lower-cased (A-Z) and split at white space.
+    """
+    factors = mix(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)
+    for words in hash_words(texts, white_space()):
+        h = words.hash
+        n = np.bincount(words.row, minlength=words.last - words.first)
+        bounds = np.concatenate([[0], np.cumsum(n)]).tolist()
+        whole = max(len(h) - size + 1, 0)
+        sums = np.zeros(whole, dtype=np.uint64)
+        for k, factor in enumerate(factors):
+            sums += h[k : k + whole] * factor
+        hashes = mix(sums)
+        for a, b in zip(bounds, bounds[1:]):
+            if b - a >= size:
+                own = np.sort(hashes[a : b - size + 1])
+                new = np.ones(len(own), dtype=bool)
+                np.not_equal(own[1:], own[:-1], out=new[1:])
+                yield own[new]
+            elif b > a:
+                yield mix((h[a:b] * factors[: b - a]).sum(keepdims=True) + np.uint64(b - a))
+            else:
+                yield np.zeros(0, np.uint64)
