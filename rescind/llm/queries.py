@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from rescind.llm import jaccard_join, line_dedup, toxicity
+from rescind.llm import bpe, decontaminate, jaccard_join, line_dedup, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,3 +35,19 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Size of every document's shingle set and the class of near duplicates it is in."""
     return jaccard_join.near_duplicate_classes(table(spark, folder, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every overlap of a document with a benchmark item."""
+    return decontaminate.find_overlaps(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def byte_pair_vocabulary() -> str:
+    """The 50,000-merge byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count of every document and digests of its ids and of the text they decode to."""
+    docs = table(spark, folder, "documents")
+    return docs.select("doc_id", bpe.round_trip(byte_pair_vocabulary()).alias("t")).select("doc_id", "t.*")
