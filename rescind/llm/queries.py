@@ -6,7 +6,18 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from rescind.llm import bpe, decontaminate, jaccard_join, line_dedup, toxicity
+from rescind.llm import (
+    bpe,
+    decontaminate,
+    fingerprints,
+    jaccard_join,
+    line_dedup,
+    quality,
+    secrets,
+    token_counts,
+    toxicity,
+    url_filter,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +62,45 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document and digests of its ids and of the text they decode to."""
     docs = table(spark, folder, "documents")
     return docs.select("doc_id", bpe.round_trip(byte_pair_vocabulary()).alias("t")).select("doc_id", "t.*")
+
+
+#: Which sites may be read, as an example of a crawl's rules.
+URL_RULES = [
+    url_filter.Rule("org", "/", "allow"),
+    url_filter.Rule("example.org", "/es/", "block"),
+    url_filter.Rule("example.org", "/en/1", "block"),
+    url_filter.Rule("com", "/fr/", "allow"),
+    url_filter.Rule("com", "/de/", "block"),
+]
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, fitting rule and verdict of every page's URL."""
+    pages = table(spark, folder, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, URL_RULES).drop("url")
+
+
+def section_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document with its source as a heading, and of each of its lines."""
+    ranks = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    counted = token_counts.count_tokens(ranks, ["source", "text"])
+    return table(spark, folder, "documents").select("doc_id", counted.alias("t")).select("doc_id", "t.*")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document, and its likeness to an edited copy and to the next document."""
+    return fingerprints.compare_with_edited(table(spark, folder, "documents"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts, digest and spans."""
+    return secrets.summarize(secrets.find_secrets(table(spark, folder, "documents")))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document: doc_id, held_out, score, predicted (score of 0.3 or more)."""
+    described = quality.describe(table(spark, folder, "documents"))
+    rules = quality.fit(described, table(spark, folder, "labels").where(~held_out()))
+    return described.select("doc_id", held_out().alias("held_out"), rules.score("s.").alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.3).cast("int")
+    )

@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from rescind.llm.calibration import fit_logistic
 from rescind.llm.storage import materialize
 from rescind.llm.words import Words, hash_words, not_letters
 
@@ -197,22 +198,6 @@ def _fit_gumbel(best, n, weight) -> tuple[float, float]:
     return choice[1], choice[2]
 
 
-def _fit_logistic(x, y, weight, ridge: float = 1.0) -> tuple[float, float]:
-    """Slope and offset of the label's probability, by Newton steps with a light ridge on the slope."""
-    mean, spread = np.average(x, weights=weight), max(float(np.std(x)), 1e-6)
-    features = np.stack([(x - mean) / spread, np.ones_like(x)], axis=1)
-    beta = np.zeros(2)
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(features @ beta, -30, 30)))
-        gradient = features.T @ (weight * (y - p)) - [ridge * beta[0], 0]
-        curve = (features * (weight * p * (1 - p) + 1e-9)[:, None]).T @ features + np.diag([ridge, 1e-6])
-        step = np.linalg.solve(curve, gradient)
-        beta += np.clip(step, -5, 5)
-        if np.abs(step).max() < 1e-6:
-            break
-    return beta[0] / spread, beta[1] - beta[0] * mean / spread
-
-
 def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", training_texts: int = TRAINING_TEXTS) -> ToxicityModel:
     """Learn a model from ``labels`` (doc_id and a 0/1 ``label``) on the texts of ``docs``.
 
@@ -261,5 +246,5 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", training_texts
     best, n = bins["best"].to_numpy() / 4, np.maximum(np.exp(bins["length"].to_numpy() / 4) - 1, 1)
     y, weight = bins["y"].to_numpy(), bins["count"].to_numpy(dtype=float)
     model.rate, model.scale = _fit_gumbel(best[y == 0], n[y == 0], weight[y == 0])
-    model.slope, model.offset = _fit_logistic(np.minimum(model.evidence(best, n), ENOUGH), y, weight)
+    model.slope, model.offset = fit_logistic(np.minimum(model.evidence(best, n), ENOUGH), y, weight)
     return model
