@@ -20,7 +20,7 @@ from rescind.llm.storage import plain_text
 BINS = 128
 WORDS = 5
 #: Documents between two neighbouring cuts of the id range, about.
-GROUP = 5_000
+GROUP = 2_000
 _SEED = 17
 
 
