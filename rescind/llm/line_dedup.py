@@ -32,11 +32,12 @@ def split_lines(text: str | Column = "text") -> Column:
 
 def line_windows(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Every window of lines that reaches ``least_words``: doc_id, first and last line, fingerprint and content hashes."""
+    blank = F.lit(" \t\r\n")  # at a line's end, it makes no difference
     lines = docs.select("doc_id", F.posexplode(split_lines()).alias("line", "content")).select(
         "doc_id",
         "line",
-        F.xxhash64(F.rtrim("content")).alias("hash"),
-        F.hash(F.rtrim("content")).alias("check"),
+        F.xxhash64(F.rtrim("content", blank)).alias("hash"),
+        F.hash(F.rtrim("content", blank)).alias("check"),
         F.greatest(F.regexp_count("content", F.lit("\\S+")), F.lit(1)).cast("long").alias("words"),
     )
     text = Window.partitionBy("doc_id").orderBy("line")

@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from rescind.llm.storage import materialize
 from rescind.llm.words import hash_words, white_space
@@ -56,7 +56,7 @@ def _byte_classes() -> np.ndarray:
     return table
 
 
-@F.arrow_udf("struct<" + ", ".join(f"{name} double" for name in STATISTICS) + ">")
+@F.arrow_udf(T.StructType([T.StructField(name, T.DoubleType()) for name in STATISTICS]))
 def statistics(texts: pa.Array) -> pa.Array:
     """The statistics of each text, in bytes of UTF-8 and words between white space."""
     classes, rows = _byte_classes(), []
