@@ -1,8 +1,9 @@
 """Approximate distinct counts for dashboards over full history.
 
-``approx_count_distinct`` keeps a fixed-size HyperLogLog++ sketch per group.
-Sketches merge on the map side, so the shuffle carries one small sketch per
-day and task instead of every distinct (day, order) pair.
+``hll_sketch_agg`` keeps a HyperLogLog sketch per group, which counts small
+groups exactly and has a bounded size for large ones. Sketches merge on the map
+side, so the shuffle carries one small sketch per day and task instead of every
+distinct (day, order) pair.
 """
 
 from __future__ import annotations
@@ -14,13 +15,14 @@ from rescind.config import ReportConfig, as_config
 from rescind.functions import expressions as X
 from rescind.operators import daily
 
-# Relative standard deviation of the sketches: 1%, so a 5% error is five
-# standard deviations away.
-SKETCH_RSD = 0.01
+# 2^14 registers: a relative standard deviation of about 0.7%, so a 5% error is
+# seven standard deviations away.
+SKETCH_LOG_REGISTERS = 14
 
 
 def _approx_orders() -> Column:
-    return F.approx_count_distinct("external_order_id", rsd=SKETCH_RSD)
+    # A group without an order number has no sketch.
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("external_order_id", SKETCH_LOG_REGISTERS)), F.lit(0))
 
 
 def approx_daily_cancelled_orders(lines: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ changes their ``event_ts``. The winner per line is the largest rank, so
 * a change that happened before the extract row's last change (a replay) loses,
 * on equal times a change beats the extract row, and the larger ``update_id``
   wins among changes,
-* a redelivered copy has the same rank and content, so it counts once; should
-  two deliveries of one ``update_id`` differ, the first to arrive is kept,
+* of several deliveries of one ``update_id`` only the first to arrive counts,
+  whatever the later ones hold,
 * a ``D`` winner removes the line.
 
 Picking a maximum is associative and ignores arrival order, so the same
@@ -48,9 +48,19 @@ def extract_candidates(items: DataFrame) -> DataFrame:
     )
 
 
+def first_deliveries(updates: DataFrame) -> DataFrame:
+    """One row per ``update_id``: the delivery that arrived first."""
+    rest = [c for c in updates.columns if c not in ("update_id", "ingest_ts")]
+    return (
+        updates.groupBy("update_id")
+        .agg(F.min(F.struct("ingest_ts", *rest)).alias("first"))
+        .select(*[c if c == "update_id" else F.col(f"first.{c}").alias(c) for c in updates.columns])
+    )
+
+
 def change_candidates(updates: DataFrame) -> DataFrame:
-    """Changes as version candidates ranked by ``event_ts`` and ``update_id``."""
-    return updates.select(
+    """Changes as version candidates ranked by ``event_ts`` and ``update_id``, each change once."""
+    return first_deliveries(updates).select(
         "store_order_item_id",
         F.col("event_ts").alias("version_ts"),
         F.lit(1).alias("is_change"),

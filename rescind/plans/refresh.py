@@ -1,14 +1,17 @@
 """Runs that write: stored lines, the nightly refresh, incremental refresh, backfill.
 
 Everything is written under ``<shared folder>/rescind`` (the shared folder is
-``spark.checkpoint.dir``). Each output is partitioned by ``as_of``, and a run
-rewrites exactly its own ``as_of`` folder, so a rerun after a stop gives the
-same output as an uninterrupted run.
+``spark.checkpoint.dir``), in folders named by where the inputs are stored, so a
+run over corrected inputs replaces the output of the run before. The seven
+reports of a run are written side by side in a new folder; a small file per
+``as_of`` then names that folder as the current one. Readers therefore see all
+reports of one run, and those of the earlier run until a new one is complete.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial, reduce
@@ -20,7 +23,7 @@ from rescind.config import ReportConfig, as_config, today_utc
 from rescind.functions import expressions as X
 from rescind.operators import classify, daily, merge, windows
 from rescind.plans import reports
-from rescind.session import input_fingerprint, run_together, shared_folder
+from rescind.session import input_fingerprint, input_location, run_together, shared_folder
 from rescind.sources import (
     fiscal_fields,
     scan_fiscal_calendar,
@@ -30,7 +33,7 @@ from rescind.sources import (
 )
 
 LINES_TABLE = "cancellation_lines"
-LINE_STATE_TABLE = "cancellation_line_state"
+LINE_CHANGES_TABLE = "line_changes"
 
 
 def output_root(spark: SparkSession) -> str:
@@ -40,11 +43,29 @@ def output_root(spark: SparkSession) -> str:
 def input_root(spark: SparkSession, *frames: DataFrame) -> str:
     """The output folder of runs over the inputs behind ``frames``.
 
-    Named by the inputs' fingerprint, so runs over other tables (or replaced
-    files) never overwrite these outputs, while a rerun over the same inputs
-    rewrites them in place.
+    Named by where the inputs are stored, so runs over other tables never
+    touch these outputs, while a rerun replaces them, changed inputs included.
     """
-    return os.path.join(output_root(spark), f"inputs-{input_fingerprint(spark, *frames)}")
+    return os.path.join(output_root(spark), f"inputs-{input_location(*frames)}")
+
+
+def _current_file(root: str, as_of: date) -> str:
+    return os.path.join(root, "current", f"{as_of.isoformat()}.txt")
+
+
+def publish_run(spark: SparkSession, as_of: date, run: str, *roots: str) -> None:
+    """Make ``run`` the current folder for ``as_of`` below each of ``roots``."""
+    for folder in roots:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_current_file(folder, as_of))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        out = fs.create(path, True)
+        out.write(bytearray(run.encode()))
+        out.close()
+
+
+def current_run(spark: SparkSession, as_of: date, root: str | None = None) -> str:
+    """The folder of the last complete run for ``as_of``, over the inputs of ``root`` or over any."""
+    return spark.read.text(_current_file(root or output_root(spark), as_of)).first()[0]
 
 
 def write_as_of(df: DataFrame, path: str, as_of: date) -> None:
@@ -101,18 +122,20 @@ def _stored_inputs(
 
 
 def write_reports(spark: SparkSession, r: reports.ReportInputs, root: str) -> DataFrame:
-    """Write the seven reports of ``r`` as ``as_of`` partitions; one row per report with its row count.
+    """Write the seven reports of ``r`` to a new run folder and publish it; one row per report with its row count.
 
     The summary is built from the weekly report as written.
     """
     as_of = r.cfg.as_of
-    paths = {name: os.path.join(root, "reports", view) for name, view in reports.VIEW_NAMES.items()}
+    run = os.path.join(root, "runs", uuid.uuid4().hex)
+    paths = {name: os.path.join(run, view) for name, view in reports.VIEW_NAMES.items()}
     independent = [(name, fn) for name, fn in reports.REPORTS.items() if name != "weekly_summary_ly"]
     # Each report is a separate, day-sized job; submitting them together lets
     # the scheduler run their tasks side by side instead of one job at a time.
     run_together(*[partial(write_as_of, fn(r), paths[name], as_of) for name, fn in independent])
     weekly = read_as_of(spark, paths["weekly_totals"], as_of).drop("as_of")
     write_as_of(reports.summary_from_weekly(weekly, r.cfg.ly_rows), paths["weekly_summary_ly"], as_of)
+    publish_run(spark, as_of, run, root, output_root(spark))
     counts = [
         read_as_of(spark, paths[name], as_of)
         .agg(F.count(F.lit(1)).alias("row_count"))
@@ -123,10 +146,12 @@ def write_reports(spark: SparkSession, r: reports.ReportInputs, root: str) -> Da
 
 
 def read_report(spark: SparkSession, name: str, as_of: date, root: str | None = None) -> DataFrame:
-    """A written report for one ``as_of``, with its own columns."""
-    root = root or output_root(spark)
-    view = reports.VIEW_NAMES[name]
-    df = read_as_of(spark, os.path.join(root, "reports", view), as_of).drop("as_of")
+    """A published report for one ``as_of``, with its own columns.
+
+    ``root`` (see ``input_root``) picks the inputs; without it, the last run over any inputs is read.
+    """
+    path = os.path.join(current_run(spark, as_of, root), reports.VIEW_NAMES[name])
+    df = read_as_of(spark, path, as_of).drop("as_of")
     if name == "weekly_summary_ly":
         return df.select(*reports.SUMMARY_COLUMNS)
     return df
@@ -157,23 +182,29 @@ def nightly_report_refresh(spark: SparkSession, tables_dir: str, cfg: ReportConf
 # Change feed ---------------------------------------------------------------------------------
 
 
-def line_state(current_lines: DataFrame, cfg: ReportConfig) -> DataFrame:
-    """Classified lines of a current line table, keyed by line id."""
-    return classify.cancellation_lines(current_lines, cfg, keep=("store_order_item_id",))
+def current_cancellation_lines(items: DataFrame, winners: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """Classified lines of the current line table, given the latest change of every changed line.
 
+    Lines without a change are classified first, which leaves a few cancelled
+    ones of which copies have to be removed. Only changed lines are merged.
+    """
+    changed = winners.select("store_order_item_id")
+    key = ["store_order_item_id", "return_reason"]
+    unchanged = classify.cancellation_lines(
+        items.join(changed, "store_order_item_id", "left_anti"), cfg, keep=("store_order_item_id",)
+    ).dropDuplicates(key)
+    touched = items.join(changed, "store_order_item_id", "left_semi")
+    merged = classify.cancellation_lines(merge.merge_winners(touched, winners), cfg, keep=("store_order_item_id",))
+    return unchanged.unionByName(merged).drop("store_order_item_id")
 
-def apply_changes_to_state(state: DataFrame, items: DataFrame, updates: DataFrame, cfg: ReportConfig) -> DataFrame:
-    """Replace the classified lines of every changed line by those of its merged version.
 
-    Only changed lines are re-merged and re-classified: their extract rows are
-    found with a semi join against the changed ids (a small side that adaptive
-    execution broadcasts when it is small enough).
+def add_changes(updates: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The latest change of every changed line, deletes included, over ``updates`` and ``earlier`` ones.
+
+    ``earlier`` is the result for the batches before. The order of batches does not matter.
     """
-    changed = updates.select("store_order_item_id").distinct()
-    touched = items.join(changed, "store_order_item_id", "left_semi")
-    new_versions = merge.merge_item_updates(touched, updates)
-    kept = state.join(changed, "store_order_item_id", "left_anti")
-    return kept.unionByName(line_state(new_versions, cfg))
+    changes = merge.change_candidates(updates)
+    return merge.latest_versions(changes if earlier is None else changes.unionByName(earlier))
 
 
 def incremental_report_refresh(
@@ -183,29 +214,30 @@ def incremental_report_refresh(
     orders: DataFrame,
     calendar: DataFrame,
     cfg: ReportConfig | None = None,
-    state: DataFrame | None = None,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
-    """Bring the seven written reports of ``as_of`` up to date after a batch of line changes.
+    """Bring the seven published reports of ``as_of`` up to date after a batch of line changes.
 
-    ``state`` is the classified line state before the changes (by default
-    built from the deduplicated extract). The new state is written, the seven
-    reports are rewritten from it, and the refreshed trend report is returned.
-    Baselines and year-ago lags are recomputed from the day-sized aggregates,
-    so rows after a changed date reflect the change.
+    ``earlier`` holds the changes of earlier batches since the extract, as
+    ``read_changes`` returns them after the refresh before. The reports equal
+    a full rebuild on the merged lines; the refreshed trend report is returned.
     """
     cfg = as_config(cfg)
-    root = input_root(spark, items, updates, orders, calendar)
-    if state is None:
-        empty = merge.change_candidates(updates).limit(0)
-        state = line_state(merge.merge_winners(items, empty), cfg)
-    new_state = apply_changes_to_state(state, items, updates, cfg)
-    state_path = os.path.join(root, LINE_STATE_TABLE)
-    write_as_of(new_state, state_path, cfg.as_of)
-    stored = read_as_of(spark, state_path, cfg.as_of)
-    write_reports(spark, _stored_inputs(spark, stored, orders, calendar, cfg), root).collect()
+    root = input_root(spark, items, orders, calendar)
+    changes_path = os.path.join(root, LINE_CHANGES_TABLE, uuid.uuid4().hex)
+    add_changes(updates, earlier).write.parquet(changes_path)
+    winners = spark.read.parquet(changes_path)
+    lines = current_cancellation_lines(items, winners, cfg).checkpoint()
+    write_reports(spark, _stored_inputs(spark, lines, orders, calendar, cfg), root).collect()
+    publish_run(spark, cfg.as_of, changes_path, os.path.join(root, LINE_CHANGES_TABLE))
     return read_report(spark, "cancellation_trend", cfg.as_of, root).select(*reports.TREND_COLUMNS)
 
 
+def read_changes(spark: SparkSession, root: str, as_of: date) -> DataFrame:
+    """The line changes that the last incremental refresh for ``as_of`` had applied."""
+    return spark.read.parquet(current_run(spark, as_of, os.path.join(root, LINE_CHANGES_TABLE)))
+
+
 def late_change_restatement(items: DataFrame, merged: DataFrame, cfg: ReportConfig | None = None) -> DataFrame:
     """Days and reasons whose cancelled value changed once the line changes were applied.
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import tempfile
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,27 +60,49 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if sc.getCheckpointDir():
         return sc.getCheckpointDir().rstrip("/")
-    if not sc.master.startswith("local"):
+    if not (sc.master == "local" or sc.master.startswith("local[")):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="rescind-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir().rstrip("/")
 
 
+def _input_place(df: DataFrame) -> str | None:
+    """Where ``df`` is stored: its file if there is one, else the folder that holds its first and last file.
+
+    The list of files stays in the JVM, however long it is.
+    """
+    files = df._jdf.inputFiles()
+    if len(files) < 2:
+        return files[0] if len(files) else None
+    return os.path.commonprefix([files[0], files[len(files) - 1]]).rpartition("/")[0]
+
+
+def input_location(*frames: DataFrame) -> str:
+    """A short digest of where ``frames`` are stored, the same after their content is replaced."""
+    places = [_input_place(df) or "memory" for df in frames]
+    return hashlib.sha1("|".join(places).encode()).hexdigest()[:16]
+
+
+def path_version(spark: SparkSession, path: str) -> str:
+    """Size, number of files and modification time of a file or folder, in one file-system call each."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    held = fs.getContentSummary(hpath)
+    return f"{path}:{held.getLength()}:{held.getFileCount()}:{fs.getFileStatus(hpath).getModificationTime()}"
+
+
 def input_fingerprint(spark: SparkSession, *frames: DataFrame, extra: str = "") -> str:
-    """A short digest of the files behind ``frames`` (path, size, modification time) and ``extra``.
+    """A short digest of the state of the files behind ``frames``, and of ``extra``.
 
-    Names folders of derived results, so a replaced input file or changed
-    parameters lead to a new folder instead of reusing stale results.
+    Names folders of derived results, so a replaced input or changed parameters
+    lead to a new folder instead of reusing stale results. Nothing is known of
+    inputs without files, so those get a new name every time.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = [extra]
     for df in frames:
-        for name in sorted(df.inputFiles()):
-            path = jvm.org.apache.hadoop.fs.Path(name)
-            status = path.getFileSystem(conf).getFileStatus(path)
-            parts.append(f"{name}:{status.getLen()}:{status.getModificationTime()}")
+        place = _input_place(df)
+        parts.append(path_version(spark, place) if place else uuid.uuid4().hex)
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from rescind.config import ReportConfig, as_config
 from rescind.functions import expressions as X
 from rescind.operators import classify, merge
-from rescind.session import input_fingerprint, shared_folder
+from rescind.session import input_fingerprint, path_version, shared_folder
 from rescind.sources.schemas import ITEM_UPDATES, ORDER_ITEMS
 
 BASE_BATCH = -1
@@ -128,6 +128,15 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
 
 
+def feed_version(spark: SparkSession, updates_source: str) -> str:
+    """What names the feed: its folder, or the present state of a single file.
+
+    A stream reads each path once, so a file that is replaced has to be a new
+    feed to be read again. New files in a folder continue the same feed.
+    """
+    return path_version(spark, updates_source) if _is_file(spark, updates_source) else updates_source
+
+
 def feed_stream(spark: SparkSession, updates_source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The change feed as a stream of Parquet files, with its declared schema.
 
@@ -201,7 +210,7 @@ def stream_item_updates_merge(
 
 def run_stream_merge(spark: SparkSession, items: DataFrame, updates_source: str) -> DataFrame:
     """Stream the whole feed and write the resulting current line table to the shared folder."""
-    root = state_folder(spark, "merge", items, updates_source)
+    root = state_folder(spark, "merge", items, feed_version(spark, updates_source))
     current = stream_item_updates_merge(spark, items, updates_source, root)
     path = os.path.join(root, "current_lines")
     current.write.mode("overwrite").parquet(path)
@@ -293,5 +302,5 @@ def run_live_daily_reason_cost(
 ) -> DataFrame:
     """Stream the whole feed into a live daily table in the shared folder and return it."""
     cfg = as_config(cfg)
-    root = state_folder(spark, "daily", items, updates_source, repr(cfg))
+    root = state_folder(spark, "daily", items, feed_version(spark, updates_source), repr(cfg))
     return live_daily_reason_cost(spark, items, updates_source, root, cfg)

@@ -8,6 +8,7 @@ import pytest
 from conftest import odd_tables, tables
 
 from rescind import jobs
+from rescind.operators import approx
 
 AS_OF = date(2027, 1, 10)
 
@@ -47,3 +48,13 @@ def test_approx_store_share_within_eleven_percent(spark, folder):
             assert approx[day] is None, day
         else:
             assert approx[day] is not None and abs(approx[day] - share) <= 0.11 * share, (day, approx[day], share)
+
+
+@pytest.mark.parametrize("orders", [1, 8, 12, 15, 19, 40, 300])
+def test_error_bound_holds_on_days_of_any_size(spark, orders):
+    """2,000 made-up days of the same number of orders each."""
+    lines = spark.range(2000 * orders).selectExpr(
+        f"date_add(date'2021-01-01', cast(id div {orders} as int)) as cancelled_date", "concat('W', id * 7919) as external_order_id"
+    )
+    worst = approx.approx_daily_cancelled_orders(lines).selectExpr(f"max(abs(approx_cancelled_orders - {orders})) as off").first().off
+    assert worst <= 0.05 * orders

@@ -71,7 +71,10 @@ def brute_force(extract, updates):
     best = {}
     for row in extract:
         best.setdefault(row[0], ((row[15], 0, -1, 0), "E", row[1:15]))
-    for u in updates:
+    first = {}
+    for u in sorted(updates, key=lambda u: u[1]):
+        first.setdefault(u[0], u)  # later deliveries of a change are ignored
+    for u in first.values():
         rank = ((u[4], 1, u[0], -u[1].timestamp()), u[3], u[5:19])
         if u[2] not in best or rank[0] > best[u[2]][0]:
             best[u[2]] = rank
@@ -168,8 +171,7 @@ def test_incremental_refresh_equals_full_rebuild(spark):
     cfg = ReportConfig(as_of=date(2027, 1, 20))
     items = scan_order_items(spark, table_path(folder, "store_order_items"))
     updates = scan_item_updates(spark, table_path(folder, "order_item_updates"))
-    state = refresh.line_state(merge.merge_winners(items, merge.change_candidates(updates).limit(0)), cfg)
-    after = refresh.apply_changes_to_state(state, items, updates, cfg).drop("store_order_item_id")
+    after = refresh.current_cancellation_lines(items, refresh.add_changes(updates), cfg)
     rebuilt = classify.cancellation_lines(merge.merge_item_updates(items, updates), cfg)
     assert rows(after) == rows(rebuilt)
 
@@ -243,3 +245,16 @@ def test_merge_matches_brute_force_on_generated_feeds(spark, case):
     items = spark.createDataFrame(extract, schemas.ORDER_ITEMS)
     feed_df = spark.createDataFrame(updates, schemas.ITEM_UPDATES)
     assert rows(merge.merge_item_updates(items, feed_df)) == brute_force(extract, updates)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(case=extract_and_feed(), parts=st.integers(min_value=2, max_value=5))
+def test_changes_in_any_batches_equal_one_merge(spark, case, parts):
+    extract, updates = case
+    updates = list({u[0]: u for u in reversed(updates)}.values())  # the first delivery of each change
+    items = spark.createDataFrame(extract, schemas.ORDER_ITEMS)
+    winners = None
+    for part in range(parts):
+        batch = spark.createDataFrame(updates[part::parts], schemas.ITEM_UPDATES)
+        winners = refresh.add_changes(batch, winners)
+    assert rows(merge.merge_winners(items, winners)) == brute_force(extract, updates)

@@ -78,3 +78,21 @@ def test_outputs_of_other_tables_are_kept_apart(spark):
     merged_small = jobs.merge_item_updates(spark, small)
     jobs.merge_item_updates(spark, larger).collect()
     assert merged_small.count() == jobs.merge_item_updates(spark, small).count()
+
+
+def test_reports_follow_a_corrected_extract_and_its_changes(spark, scratch):
+    """The extract is altered by the test itself."""
+    as_of, cfg = date(2025, 8, 8), ReportConfig(as_of=date(2025, 8, 8))
+    _copy_tables(spark, tables("sf0.001"), scratch)
+    refresh.nightly_report_refresh(spark, scratch, cfg).collect()
+    refresh.persist_cancellation_lines(spark, jobs.read_items(spark, scratch), cfg).collect()
+    path = os.path.join(scratch, "store_order_items.parquet")
+    half = spark.read.parquet(path).where("store_order_id % 2 = 0").checkpoint()
+    half.write.mode("overwrite").parquet(path)
+    refresh.nightly_report_refresh(spark, scratch, cfg).collect()
+    direct = reports.build_reports(jobs.report_inputs(spark, scratch, as_of))["cancellation_trend"]
+    assert _sorted(refresh.read_report(spark, "cancellation_trend", as_of).select(*direct.columns)) == _sorted(direct)
+    lines = refresh.persist_cancellation_lines(spark, jobs.read_items(spark, scratch), cfg)
+    assert lines.count() == jobs.cancellation_lines(spark, scratch, as_of).count()
+    trend = _sorted(jobs.incremental_report_refresh(spark, scratch, as_of))
+    assert _sorted(refresh.read_report(spark, "cancellation_trend", as_of).select(*reports.TREND_COLUMNS)) == trend
