@@ -18,7 +18,7 @@ from rescind import config as C
 from rescind.config import as_config
 from rescind.functions import expressions as X
 from rescind.operators import approx, classify, daily, merge, windows
-from rescind.plans import checks, publish, refresh, reports
+from rescind.plans import checks, drilldown, publish, refresh, reports
 from rescind.session import run_together, shared_folder
 from rescind.sources import (
     fiscal_fields,
@@ -430,6 +430,35 @@ def weekly_reason_cost(spark: SparkSession, tables_dir: str, as_of: AsOf = None)
     return reports.weekly_reason_cost(report_inputs(spark, tables_dir, as_of, with_orders=False))
 
 
+# Finer views --------------------------------------------------------------------------
+
+
+def store_rejection_by_store(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Daily store-caused cancelled orders and value per store code."""
+    return drilldown.store_rejection_by_store(read_items(spark, tables_dir), as_config(None, as_of))
+
+
+def unreported_cancellations(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Cancelled lines and value per day and store that no reason covers."""
+    return drilldown.unreported_cancellations(read_items(spark, tables_dir), as_config(None, as_of))
+
+
+def fiscal_cancellation_rollup(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Distinct cancelled orders and value at every fiscal level, by reason and for all reasons."""
+    r = report_inputs(spark, tables_dir, as_of, with_orders=False)
+    return drilldown.fiscal_cancellation_rollup(r.lines, r.fiscal)
+
+
+def cancellation_trend_restated(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """The trend report on the current order lines, late changes included."""
+    cfg = as_config(None, as_of)
+    changes = refresh.add_changes(read_updates(spark, tables_dir))
+    lines = refresh.current_cancellation_lines(read_items(spark, tables_dir), changes, cfg)
+    return reports.cancellation_trend(
+        reports.ReportInputs(calendar=read_calendar(spark, tables_dir), orders=None, cfg=cfg, lines=lines)
+    )
+
+
 # Approximate dashboards ------------------------------------------------------------
 
 

@@ -123,12 +123,16 @@ def _matches(cfg: ReportConfig) -> Column:
     )
 
 
+def any_rule(cfg: ReportConfig) -> Column:
+    """Whether a line meets one of the rules; null where that is unknown."""
+    return delivery_rule(cfg) | collect_rule(cfg) | not_collected_rule(cfg)
+
+
 def _classified(items: DataFrame, cfg: ReportConfig, keep: tuple[str, ...] = ()) -> DataFrame:
     # Every rule needs a cancellation time before the cutoff. Stating that on
     # its own lets it reach the Parquet scan, which then skips uncancelled lines.
-    any_rule = delivery_rule(cfg) | collect_rule(cfg) | not_collected_rule(cfg)
     return (
-        items.where(X.before_cutoff("do_cancelled", cfg.cutoff) & any_rule)
+        items.where(X.before_cutoff("do_cancelled", cfg.cutoff) & any_rule(cfg))
         .select(*keep, *_line_shape(), F.explode(_matches(cfg)).alias("m"))
     )
 
