@@ -1,13 +1,13 @@
 """Removing runs of lines that already stood in an earlier document or place.
 
-The shortest run that counts is given in words. From every line on, the window of
-lines that together reach that many words yields one fingerprint: its smallest line
-hash. Two places that share a long enough run therefore always share a fingerprint,
-though only few lines are fingerprints. Fingerprints that occur in several places are
-then extended both ways: the lines around each are compared, window by window, with
-those around the same fingerprint at the earliest place that has the same stretch.
-Matching windows join up into runs, and all but the first occurrence (by document id,
-then position) is deleted.
+The shortest run that counts is given in words. Two kinds of windows of lines reach it:
+from every line on, the fewest lines that do, and up to every line, the fewest lines that
+do. Every repeated run that is long enough is covered by such windows inside it, from its
+first line to its last, so looking windows up finds whole runs, also where a run or a text
+ends in short lines. Each window has its smallest line hash as fingerprint; only windows
+whose fingerprint occurs again are compared with the earliest place that has the same
+window. Matching windows join up into runs, and all but the first occurrence (by document
+id, then position) is deleted.
 
 Empty lines belong to the line above. Texts shorter than the shortest run, null and
 empty texts stay as they are. Documents with equal ids are treated as one stream of
@@ -16,7 +16,7 @@ lines in an arbitrary but fixed order, so ids should be unique.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, WindowSpec, functions as F
 
 from rescind.llm.storage import materialize, plain_text
 
@@ -31,7 +31,10 @@ def split_lines(text: str | Column = "text") -> Column:
 
 
 def line_windows(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Every window of lines that reaches ``least_words``: doc_id, first and last line, fingerprint and content hashes."""
+    """The shortest windows of lines from and up to every line that reach ``least_words``.
+
+    Columns: doc_id, first and last line, fingerprint and content hashes.
+    """
     blank = F.lit(" \t\r\n")  # at a line's end, it makes no difference
     lines = docs.select("doc_id", F.posexplode(split_lines()).alias("line", "content")).select(
         "doc_id",
@@ -40,23 +43,37 @@ def line_windows(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
         F.hash(F.rtrim("content", blank)).alias("check"),
         F.greatest(F.regexp_count("content", F.lit("\\S+")), F.lit(1)).cast("long").alias("words"),
     )
-    text = Window.partitionBy("doc_id").orderBy("line")
-    placed = lines.withColumn("before", F.sum("words").over(text) - F.col("words")).withColumn(
-        "total", F.sum("words").over(Window.partitionBy("doc_id"))
+    text = Window.partitionBy("doc_id")
+    placed = (
+        lines.withColumn("through", F.sum("words").over(text.orderBy("line")))
+        .withColumn("before", F.col("through") - F.col("words"))
+        .withColumn("total", F.sum("words").over(text))
     )
-    window = Window.partitionBy("doc_id").orderBy("before").rangeBetween(0, least_words - 1)
-    return (
-        placed.select(
-            "doc_id",
-            F.col("line").alias("first"),
-            F.max("line").over(window).alias("last"),
-            F.min("hash").over(window).alias("fingerprint"),
-            F.collect_list(F.struct("hash", "check")).over(window).alias("stretch"),
-            (F.col("total") - F.col("before")).alias("left"),
+    onward = text.orderBy("before").rangeBetween(0, least_words - 1)
+    back = text.orderBy("through").rangeBetween(1 - least_words, 0)
+
+    def window(over: WindowSpec) -> Column:
+        return F.struct(
+            F.min("line").over(over).alias("first"),
+            F.max("line").over(over).alias("last"),
+            F.min("hash").over(over).alias("fingerprint"),
+            F.collect_list(F.struct("hash", "check")).over(over).alias("stretch"),
         )
-        .where(F.col("left") >= least_words)
+
+    reaches = F.col("total") - F.col("before") >= least_words
+    # If a window up to a line is too short without that line, it is also the one from its first line on.
+    differs = F.col("before") - F.min("before").over(back) >= least_words
+    return (
+        placed.select("doc_id", F.array(F.when(reaches, window(onward)), F.when(differs, window(back))).alias("windows"))
+        .select("doc_id", F.explode("windows").alias("w"))
+        .where("w is not null")
         .select(
-            "doc_id", "first", "last", "fingerprint", F.xxhash64("stretch").alias("stretch"), F.hash("stretch").alias("check")
+            "doc_id",
+            "w.first",
+            "w.last",
+            "w.fingerprint",
+            F.xxhash64("w.stretch").alias("stretch"),
+            F.hash("w.stretch").alias("check"),
         )
     )
 
@@ -73,7 +90,7 @@ def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     later = around.join(earliest.where("places > 1"), same).where(
         (F.col("doc_id") != F.col("origin.doc_id")) | (F.col("first") != F.col("origin.first"))
     )
-    text = Window.partitionBy("doc_id").orderBy("first")
+    text = Window.partitionBy("doc_id").orderBy("first", "last")
     new_run = F.coalesce(F.col("first") > F.lag("last").over(text) + 1, F.lit(True))
     return (
         later.select("doc_id", "first", "last", new_run.cast("int").alias("new"))

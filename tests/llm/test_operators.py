@@ -69,11 +69,20 @@ def test_line_dedup_equals_brute_force(spark, texts):
                     stretch = tuple(line.rstrip() for line in lines[a : b + 1])
                     gone |= set(range(a, b + 1)) if stretch in seen else set()
                     seen.add(stretch)
-                    break
         expected = text if not gone else "\n".join(line for k, line in enumerate(lines) if k not in gone)
         assert found[i] == expected, i
 
 
+@pytest.mark.parametrize("lengths", [(60, 30), (30, 60), (20, 70, 10, 5), (20, 20, 20, 20, 49), (60, 1, 1, 60, 1)])
+def test_repeated_runs_go_to_their_last_line(spark, lengths):
+    rng = random.Random(10)
+    text = "\n".join(sentence(rng, n) for n in lengths)
+    before, after = sentence(rng, 7), sentence(rng, 8)
+    docs = corpus(spark, [text, text, f"{before}\n{text}\n{after}"])
+    found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert found == {0: text, 1: "", 2: f"{before}\n{after}"}
+
+
 @pytest.mark.parametrize("direct", [500, 0])
 def test_jaccard_classes_equal_brute_force(spark, texts, monkeypatch, direct):
     monkeypatch.setattr(jaccard_join, "DIRECT", direct)
