@@ -2,30 +2,38 @@
 
 URLs that a rule decides are the examples: one smoothed variable-order Markov model is
 learned from the accepted ones and one from the rejected ones. A character's probability
-mixes the counts after its last three, two, one and no characters, the longest context
-that was seen weighing most (Witten-Bell smoothing). A URL's score is the difference of
-its log-likelihoods under the two models per character. A fifth of the examples is kept
+mixes the counts after the characters before it, from none to as many as the examples hold
+at least twice, the longest such context weighing most (Witten-Bell smoothing). Contexts
+may reach back to the URL's start; each length tried is about half as long again as the
+one before, so a URL has few more contexts than characters. A URL's score is the difference
+of its log-likelihoods under the two models per character. A fifth of the examples is kept
 back to calibrate the score at which both verdicts are equally likely.
 
-Letters are read in lower case and all digits alike, which bounds the models' size. A
-URL without characters after ``://`` gives no evidence and is allowed, and so is every
-URL if examples of one kind are missing.
+The counts grow with the examples, so they are a table. URLs are scored in groups: a
+group's distinct contexts are looked up by a join.
+
+Letters are read in lower case. A URL without characters after ``://`` gives no evidence
+and is allowed, and so is every URL if examples of one kind are missing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
 from rescind.llm.calibration import fit_logistic
-from rescind.llm.words import lower_ascii
+from rescind.llm.storage import materialize
+from rescind.llm.words import lower_ascii, mix
 
-#: Characters in a context at most.
-ORDER = 3
-_BITS = 5
+#: Characters that are scored together, about.
+GROUP = 200_000
+_BASE = 0x9E3779B97F4A7C15
+_COUNTS = "context long, symbol int, accepted long, rejected long"
 
 
 @dataclass(frozen=True)
@@ -63,114 +71,116 @@ def fitting_rule(rules: list[Rule], host: Column, path: Column) -> Column:
 
 
 def _symbols(urls: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Symbols (0 to 31) of all characters after ``://`` in one array, and each URL's length."""
-    table = np.full(256, 31, dtype=np.int64)
-    table[97:123] = np.arange(1, 27)
-    table[48:58] = 27
-    for char, symbol in (("/", 28), (".", 29), ("-", 30), ("_", 30)):
-        table[ord(char)] = symbol
-    table = table[lower_ascii()]
-    raw = [(u.as_py() or "").partition("://")[2].encode() for u in urls]
-    return table[np.frombuffer(b"".join(raw), dtype=np.uint8)], np.array([len(r) for r in raw], dtype=np.int64)
-
-
-def _grams(symbols: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
-    """For each order, every character's code together with that many characters before it (0 before the start)."""
+    """The bytes after ``://`` of all URLs in one array, a 0 before each URL, and each URL's length with it."""
+    raw = [b"\0" + (u.as_py() or "").partition("://")[2].encode() for u in urls]
+    return lower_ascii()[np.frombuffer(b"".join(raw), dtype=np.uint8)], np.array([len(r) for r in raw], dtype=np.int64)
+
+
+def _contexts(symbols: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each context length, the places with so many symbols before them and the hashes of these symbols."""
     place = np.arange(len(symbols)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    codes = [symbols]
-    for back in range(1, ORDER + 1):
-        earlier = np.zeros_like(symbols)
-        earlier[back:] = symbols[:-back] if len(symbols) > back else 0
-        codes.append(codes[-1] | np.where(place >= back, earlier, 0) << _BITS * back)
-    return codes
+    up, down = (np.full(len(symbols) + 1, b, dtype=np.uint64) for b in (_BASE, pow(_BASE, -1, 1 << 64)))
+    up[0] = down[0] = 1
+    up, down = np.multiply.accumulate(up), np.multiply.accumulate(down)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((symbols.astype(np.uint64) + np.uint64(1)) * up[:-1])])
+    at, length = np.flatnonzero(place > 0), 0
+    while len(at):
+        yield at, mix((sums[at] - sums[at - length]) * down[at - length] + np.uint64(length))
+        length += 1 + length // 2
+        at = at[place[at] >= length]
+
 
+def _with_symbol(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    return mix(contexts + (symbols.astype(np.uint64) + np.uint64(1)) * np.uint64(_BASE))
 
-def _count_grams(batches):
+
+def _count_symbols(batches):
     for batch in batches:
-        accepted = np.asarray(batch.column("accepted").to_numpy(zero_copy_only=False), dtype=bool)
-        symbols, lengths = _symbols(batch.column("url"))
-        owner = np.repeat(accepted, lengths)
-        for order, codes in enumerate(_grams(symbols, lengths)):
-            for kind in (False, True):
-                gram, n = np.unique(codes[owner == kind], return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.full(len(gram), kind)),
-                        pa.array(np.full(len(gram), order, dtype=np.int32)),
-                        pa.array(gram, pa.int32()),
-                        pa.array(n, pa.int64()),
-                    ],
-                    ["accepted", "order", "gram", "n"],
-                )
-
-
-def log_probabilities(grams: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """Log-probability of every character after every context of ``ORDER`` characters, from (codes, counts) by order."""
-    width = 1 << _BITS
-    lower = np.full(width, 1 / width)
-    for order, (codes, counts) in enumerate(grams):
-        table = np.zeros(width ** (order + 1))
-        table[codes] = counts
-        table = table.reshape(-1, width)
-        total, kinds = table.sum(axis=1, keepdims=True), (table > 0).sum(axis=1, keepdims=True)
-        # Contexts are coded with the nearest character lowest, so the shorter context is the code's lower part.
-        shorter = np.tile(lower.reshape(-1, width), (len(table) // max(lower.size // width, 1), 1))
-        mixed = np.where(total > 0, (table + kinds * shorter) / np.maximum(total + kinds, 1), shorter)
-        lower = mixed.ravel()
-    return np.log(lower)
-
-
-@dataclass
-class UrlModel:
-    """Log-likelihood gain of every character in context, and the calibrated curve."""
-
-    gain: np.ndarray
-    slope: float
-    offset: float
-
-
-def _score(gain: np.ndarray):
-    @F.arrow_udf("double")
-    def scored(urls: pa.Array) -> pa.Array:
-        symbols, lengths = _symbols(urls)
-        sums = np.concatenate([[0], np.cumsum(gain[_grams(symbols, lengths)[-1]])])
-        ends = np.cumsum(lengths)
-        return pa.array((sums[ends] - sums[ends - lengths]) / np.maximum(lengths, 1))
-
-    return scored
-
-
-def fit(examples: DataFrame) -> UrlModel | None:
-    """Learn from ``examples`` (url, accepted), or None if one kind is missing."""
-    examples = examples.where("url is not null").withColumn("kept_back", F.pmod(F.xxhash64("url"), F.lit(5)) == 0)
-    counts = (
-        examples.where("not kept_back")
-        .select("url", "accepted")
-        .mapInArrow(_count_grams, "accepted boolean, order int, gram int, n long")
-        .groupBy("accepted", "order", "gram")
-        .agg(F.sum("n").alias("n"))
-        .toPandas()
-    )
-    if counts["accepted"].nunique() < 2:
-        return None
-    tables = []
-    for kind in (True, False):
-        own = counts[counts["accepted"] == kind]
-        by_order = [own[own["order"] == k] for k in range(ORDER + 1)]
-        tables.append(log_probabilities([(x["gram"].to_numpy(), x["n"].to_numpy()) for x in by_order]))
-    gain = (tables[0] - tables[1]).astype(np.float32)
-    bins = (
-        examples.where("kept_back")
-        .groupBy(F.col("accepted").cast("int").alias("y"), F.round(_score(gain)("url"), 2).alias("x"))
-        .count()
-        .toPandas()
+        size = np.cumsum([len(u.as_py()) for u in batch.column("url")]) // (5 * GROUP)
+        for part in np.split(np.arange(batch.num_rows), np.flatnonzero(np.diff(size)) + 1):
+            rows = batch.slice(part[0], len(part)) if len(part) else batch
+            symbols, lengths = _symbols(rows.column("url"))
+            accepted = np.repeat(rows.column("accepted").to_numpy(zero_copy_only=False).astype(bool), lengths)
+            for at, contexts in _contexts(symbols, lengths):
+                _, first, same = np.unique(_with_symbol(contexts, symbols[at]), return_index=True, return_inverse=True)
+                kinds = [np.bincount(same[accepted[at] == kind], minlength=len(first)) for kind in (True, False)]
+                columns = [contexts[first].view(np.int64), symbols[at][first].astype(np.int32), *kinds]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["context", "symbol", "accepted", "rejected"])
+
+
+def count_symbols(examples: DataFrame) -> DataFrame:
+    """Contexts that occur twice or more in ``examples`` (url, accepted): their counts, and those of each symbol after them."""
+    return (
+        examples.mapInArrow(_count_symbols, _COUNTS)
+        .repartition("context")
+        .groupBy("context", "symbol")
+        .agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"))
+        .groupBy("context")
+        .agg(
+            F.sum("accepted").alias("accepted"),
+            F.sum("rejected").alias("rejected"),
+            F.collect_list(F.struct("symbol", "accepted", "rejected")).alias("next"),
+        )
+        .where("accepted + rejected > 1")
     )
+
+
+def _wanted(urls: pa.Table) -> pa.Table:
+    found = [np.unique(contexts) for _, contexts in _contexts(*_symbols(urls["url"]))]
+    contexts = np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)
+    return pa.table({"group": pa.array(np.full(len(contexts), urls["group"][0].as_py())), "context": contexts})
+
+
+def _score(urls: pa.Table, counts: pa.Table) -> pa.Table:
+    symbols, lengths = _symbols(urls["url"])
+    counts = counts.take(np.argsort(counts["context"].to_numpy().view(np.uint64)))
+    known = counts["context"].to_numpy().view(np.uint64)
+    owner = np.repeat(np.arange(len(known)), pc.list_value_length(counts["next"]).to_numpy())
+    following = pc.list_flatten(counts["next"])
+    pairs = _with_symbol(known[owner], pc.struct_field(following, "symbol").to_numpy())
+    order = np.argsort(pairs)
+    pairs = pairs[order]
+    gain = np.zeros(len(symbols))
+    for kind, sign in (("accepted", 1), ("rejected", -1)):
+        total, n = counts[kind].to_numpy(), pc.struct_field(following, kind).to_numpy()
+        kinds = np.bincount(owner, n > 0, len(known))
+        n = n[order]
+        likely = np.full(len(symbols), 1 / 256)
+        for at, contexts in _contexts(symbols, lengths):
+            row = np.minimum(np.searchsorted(known, contexts), max(len(known) - 1, 0))
+            held = known[row] == contexts if len(known) else np.zeros(len(at), dtype=bool)
+            if not held.any():
+                break  # nor is any longer context known
+            at, row, both = at[held], row[held], _with_symbol(contexts[held], symbols[at[held]])
+            pair = np.minimum(np.searchsorted(pairs, both), len(pairs) - 1)
+            seen = np.where(pairs[pair] == both, n[pair], 0)
+            mixed = (seen + kinds[row] * likely[at]) / np.maximum(total[row] + kinds[row], 1)
+            likely[at] = np.where(total[row] > 0, mixed, likely[at])
+        gain += sign * np.log(likely)
+    sums, ends = np.concatenate([[0], np.cumsum(gain)]), np.cumsum(lengths)
+    return pa.table({"url": urls["url"], "score": (sums[ends] - sums[ends - lengths]) / np.maximum(lengths - 1, 1)})
+
+
+def score_urls(urls: DataFrame, counts: DataFrame) -> DataFrame:
+    """Every distinct ``url`` with its score under the models that ``counts`` describes."""
+    urls = urls.where("url is not null").select("url").distinct()
+    groups = (urls.agg(F.sum(F.length("url"))).first()[0] or 0) // GROUP + 1
+    grouped = materialize(urls.select("url", F.pmod(F.xxhash64("url"), F.lit(groups)).alias("group")))
+    wanted = grouped.groupBy("group").applyInArrow(_wanted, "group long, context long")
+    found = wanted.join(counts, "context")
+    return grouped.groupBy("group").cogroup(found.groupBy("group")).applyInArrow(_score, "url string, score double")
+
+
+def calibrate(scored: DataFrame) -> tuple[float, float]:
+    """Slope and offset of the probability that a URL is acceptable, from ``scored`` (accepted, score)."""
+    bins = scored.groupBy(F.col("accepted").cast("int").alias("y"), F.round("score", 2).alias("x")).count().toPandas()
     if bins["y"].nunique() < 2:
-        return UrlModel(gain, 1.0, 0.0)
+        return 1.0, 0.0
     x, y, weight = (bins[c].to_numpy(dtype=float) for c in ("x", "y", "count"))
     # Both kinds weigh the same, so that the commoner one is no default.
     weight = weight / np.where(y == 1, weight[y == 1].sum(), weight[y == 0].sum()) * weight.sum() / 2
-    return UrlModel(gain, *map(float, fit_logistic(x, y, weight)))
+    slope, offset = fit_logistic(x, y, weight)
+    return float(slope), float(offset)
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url") -> DataFrame:
@@ -179,13 +189,21 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url") -> DataFra
     host, path = host_and_path(url)
     placed = pages.drop(*new).withColumns({"host": host, "path": path})
     placed = placed.withColumn("_rule", fitting_rule(rules, F.col("host"), F.col("path")))
-    decided = placed.where("_rule is not null")
-    model = fit(decided.select(F.col(url).alias("url"), (F.col("_rule.verdict") == "allow").alias("accepted"))) if rules else None
-    probability = F.lit(1.0)
-    if model is not None:
-        z = _score(model.gain)(F.coalesce(F.col(url), F.lit(""))) * model.slope + model.offset
-        probability = F.when(F.col("host") == "", 1.0).otherwise(1 / (1 + F.exp(-z)))
-    judged = placed.withColumn("probability", probability)
+    judged = placed.withColumn("probability", F.lit(1.0))
+    if rules:
+        examples = placed.where(F.col("_rule").isNotNull() & F.col(url).isNotNull()).select(
+            F.col(url).alias("url"), (F.col("_rule.verdict") == "allow").alias("accepted")
+        )
+        kept_back = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
+        counts = materialize(count_symbols(examples.where(~kept_back)))
+        if all(counts.agg(F.sum("accepted"), F.sum("rejected")).first()):
+            scores = materialize(score_urls(placed.select(F.col(url).alias("url")), counts))
+            slope, offset = calibrate(examples.where(kept_back).join(scores, "url"))
+            probability = 1 / (1 + F.exp(-(F.col("_score") * slope + offset)))
+            found = scores.select(F.col("url").alias("_url"), F.col("score").alias("_score"))
+            judged = placed.join(found, F.col(url) == F.col("_url"), "left").withColumn(
+                "probability", F.when(F.col("host") == "", 1.0).otherwise(probability)
+            )
     return judged.withColumns(
         {
             "rule": F.col("_rule.rule"),

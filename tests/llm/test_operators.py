@@ -141,6 +141,16 @@ def test_rules_and_models_judge_urls(spark):
     assert url_filter.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_url_models_learn_digits_after_long_contexts(spark):
+    verdicts = {("alpha", 1): "block", ("alpha", 2): "allow", ("gamma", 1): "allow", ("gamma", 2): "block"}
+    rules = [url_filter.Rule("org", f"/{part}/section/{digit}", verdict) for (part, digit), verdict in verdicts.items()]
+    hosts = [f"{name}{i}.{end}" for name in ("blue", "green") for i in range(40) for end in ("org", "net")]
+    rows = [(f"http://{host}/{part}/section/{digit}", verdict) for (part, digit), verdict in verdicts.items() for host in hosts]
+    found = url_filter.judge_urls(spark.createDataFrame(rows, "url string, expected string"), rules).collect()
+    assert sum(r.rule is None for r in found) == len(rows) // 2
+    assert all(r.verdict == r.expected for r in found), [r for r in found if r.verdict != r.expected]
+
+
 @pytest.mark.parametrize("crossing", ["begins", "ends"])
 def test_section_counts_add_up(spark, crossing):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), encoding="utf-8") as file:
