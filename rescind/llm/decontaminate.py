@@ -6,8 +6,8 @@ items are joined with those of all positions of the documents. Around every hit
 item is laid over the document and compared word by word; an overlap counts if some
 ``WINDOW`` consecutive words agree in ``AGREE`` places or more.
 
-Words are runs of letters and digits in lower case. Items of fewer words than a mask
-spans, like null and empty texts, are too short to tell from chance and match nothing.
+Words are runs of letters and digits in lower case. Items of fewer than six
+words, like null and empty texts, are too short to tell from chance and match nothing.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from rescind.llm.storage import broadcast_if_small, materialize, plain_text
 
-#: Masks of seven words each; no two gaps line up.
-MASKS = ("1111111", "11011010101", "1010110011011")
+#: Masks of six words each. Whichever three of ``WINDOW`` words are replaced, one of the masks fits between them.
+MASKS = ("111111", "111001011", "11010111", "1101100011", "1110000000111")
 WINDOW = 13
 AGREE = 10
 

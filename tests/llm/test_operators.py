@@ -5,6 +5,7 @@ All texts, labels, URLs and credentials here are made up for the tests.
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
@@ -114,6 +115,13 @@ def test_overlaps_survive_replaced_words(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4, 5]
 
 
+def test_masks_fit_between_any_replaced_words():
+    window = decontaminate.WINDOW
+    fits = [{at + i for i, one in enumerate(m) if one == "1"} for m in decontaminate.MASKS for at in range(window - len(m) + 1)]
+    for replaced in itertools.combinations(range(window), window - decontaminate.AGREE):
+        assert any(places.isdisjoint(replaced) for places in fits), replaced
+
+
 def test_byte_pairs_equal_the_tokenizer(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     codec, known = bpe.BpeCodec(bpe.read_vocabulary(path)), Tokenizer.from_file(path)
