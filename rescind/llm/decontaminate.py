@@ -4,7 +4,8 @@ A seed is a fixed mask over consecutive words: only the words at its ones are ha
 so a word replaced at a gap still gives the same hash. Hashes of all positions of the
 items are joined with those of all positions of the documents. Around every hit the
 item is laid over the document and compared word by word; an overlap counts if some
-``WINDOW`` consecutive words agree in ``AGREE`` places or more.
+``WINDOW`` consecutive words agree in ``AGREE`` places or more. Of an item with fewer words
+than that, all must agree.
 
 Words are runs of letters and digits in lower case. Items of fewer than six
 words, like null and empty texts, are too short to tell from chance and match nothing.
@@ -84,7 +85,7 @@ def find_overlaps(docs: DataFrame, items: DataFrame) -> DataFrame:
         F.sequence(F.lit(1), F.greatest(F.col("compared") - WINDOW + 1, F.lit(1))),
         lambda i: F.aggregate(F.slice("same", i, WINDOW), F.lit(0), lambda total, x: total + x),
     )
-    return pairs.where(F.array_max(sums) >= AGREE).select(
+    return pairs.where(F.array_max(sums) >= F.least(F.lit(AGREE), length)).select(
         "doc_id",
         "item_id",
         "first_word",

@@ -115,6 +115,15 @@ def test_overlaps_survive_replaced_words(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4, 5]
 
 
+@pytest.mark.parametrize("words", [6, 9])
+def test_short_items_are_found_word_for_word(spark, words):
+    rng = random.Random(11)
+    item = sentence(rng, words)
+    docs = [f"{sentence(rng, 20)} {item} {sentence(rng, 20)}", f"{sentence(rng, 20)} {item.rpartition(' ')[0]} changed"]
+    table = spark.createDataFrame([(0, item)], "item_id long, text string")
+    assert [(r.doc_id, r.agreeing) for r in decontaminate.find_overlaps(corpus(spark, docs), table).collect()] == [(0, words)]
+
+
 def test_masks_fit_between_any_replaced_words():
     window = decontaminate.WINDOW
     fits = [{at + i for i, one in enumerate(m) if one == "1"} for m in decontaminate.MASKS for at in range(window - len(m) + 1)]
