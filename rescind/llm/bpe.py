@@ -1,12 +1,12 @@
 """Byte-pair encoding and decoding with a public byte-level vocabulary.
 
-The distinct words of a batch are laid out as one sequence of symbols. An index maps
+The new words of some texts are laid out as one sequence of symbols. An index maps
 each rank of the merge list to all positions where its pair stands. Ranks are applied
 in ascending order, each to all its positions at once; every merge makes new pairs with
 its neighbours, whose positions join the lists of their ranks. A merged symbol only
 occurs in pairs of later ranks, so one sweep encodes every word.
 
-Words seen before are taken from a cache of bounded size. Null reads as the empty text,
+A batch is worked through in slices, and words seen before are taken from a cache of bounded size. Null reads as the empty text,
 which has no tokens. Ids equal those of the ``tokenizers`` library for the same file,
 special tokens in the text included.
 """
@@ -16,17 +16,17 @@ from __future__ import annotations
 import hashlib
 import heapq
 import json
-from itertools import islice
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, functions as F
 
-#: Words whose ids a task keeps between batches.
-CACHED_WORDS = 800_000
-#: Characters that are encoded together.
-CHUNK_CHARS = 32_000_000
+from rescind.llm.ragged import WordIds, gather, list_array, text_slices
+
+#: Words whose ids a task keeps between texts.
+KEPT_WORDS = 400_000
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
@@ -37,22 +37,18 @@ def byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class _Numbers(dict):
-    """Numbers words in the order in which they are first looked up."""
-
-    def __missing__(self, word):
-        self[word] = number = len(self)
-        return number
-
-
 class BpeCodec:
-    """Encodes and decodes texts with the vocabulary of a ``tokenizers`` JSON file."""
+    """Encodes and decodes texts with the vocabulary of a ``tokenizers`` JSON file.
+
+    Without ``special``, the strings of special tokens are plain text.
+    """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, special: bool = True):
         file = json.loads(definition)
         vocabulary, merges = file["model"]["vocab"], file["model"]["merges"]
         symbols = byte_symbols()
         self.special = {t["content"]: t["id"] for t in file["added_tokens"]}
+        special = special and bool(self.special)
         self.first = np.zeros(256, dtype=np.int64)
         for char, byte in symbols.items():
             self.first[byte] = vocabulary[char]
@@ -71,16 +67,9 @@ class BpeCodec:
         pairs = self.left << 32 | self.right
         self.order = np.argsort(pairs)
         self.pairs = pairs[self.order]
-        self.words = regex.compile(_SPLIT)
-        self.parts = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.cache = _Numbers()
-        self._forget()
-
-    def _forget(self) -> None:
-        """Start the word cache anew."""
-        self.cache.clear()
-        self.ids = np.zeros(0, dtype=np.uint32)
-        self.ends = np.zeros(1, dtype=np.int64)
+        self.pattern = regex.compile(_SPLIT)
+        self.parts = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if special else None
+        self.words = WordIds(self._encode_new, KEPT_WORDS)
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair, or -1."""
@@ -145,62 +134,45 @@ class BpeCodec:
         kept = symbols >= 0
         return symbols[kept].astype(np.uint32), np.cumsum(kept)[ends - 1]
 
+    def _encode_new(self, words: list) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``encode_words``, with special tokens given as tuples."""
+        ids, ends = self.encode_words(["" if isinstance(w, tuple) else w for w in words])
+        marks = [i for i, w in enumerate(words) if isinstance(w, tuple)]
+        if marks:
+            ids = np.insert(ids, ends[marks], [self.special[words[i][0]] for i in marks])
+            ends = ends + np.cumsum(np.isin(np.arange(len(words)), marks))
+        return ids, ends
+
+    def _split(self, text: str) -> list:
+        """The words of a text, special tokens as tuples."""
+        if self.parts is None or not any(s in text for s in self.special):
+            return self.pattern.findall(text)
+        words = []
+        for i, part in enumerate(self.parts.split(text)):
+            words += [(part,)] if i % 2 else self.pattern.findall(part)
+        return words
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        if len(self.cache) > CACHED_WORDS:
-            self._forget()
-        cache, found, seen = self.cache, [], len(self.cache)
-        for text in texts:
-            if self.parts is not None and any(s in text for s in self.special):
-                words = []
-                for i, part in enumerate(self.parts.split(text)):
-                    words += [(part,)] if i % 2 else self.words.findall(part)
-            else:
-                words = self.words.findall(text)
-            found.append(np.fromiter(map(cache.__getitem__, words), dtype=np.int64, count=len(words)))
-        new = list(islice(cache, seen, None))
-        if new:
-            ids, ends = self.encode_words(["" if isinstance(w, tuple) else w for w in new])
-            marks = [i for i, w in enumerate(new) if isinstance(w, tuple)]
-            if marks:
-                ids = np.insert(ids, ends[marks], [self.special[new[i][0]] for i in marks])
-                ends = ends + np.cumsum(np.isin(np.arange(len(new)), marks))
-            self.ends = np.concatenate([self.ends, ends + len(self.ids)])
-            self.ids = np.concatenate([self.ids, ids])
-        return [_gather(self.ids, self.ends[words], self.ends[words + 1] - self.ends[words]) for words in found]
+        return self.words.look_up(map(self._split, texts))
+
+    def raw(self, ids: np.ndarray) -> bytes:
+        """The bytes that ``ids`` stand for."""
+        return gather(self.flat, self.starts[ids], self.lengths[ids]).tobytes()
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``, special tokens included; broken characters become U+FFFD."""
-        return _gather(self.flat, self.starts[ids], self.lengths[ids]).tobytes().decode(errors="replace")
-
-
-def _gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The slices of ``values`` from each start on, one after the other."""
-    ends = np.cumsum(lengths)
-    return values[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
-
-
-def _batches(texts: pa.Array):
-    """Lists of texts of about ``CHUNK_CHARS`` together."""
-    part, size = [], 0
-    for text in texts:
-        part.append(text.as_py() or "")
-        size += len(part[-1])
-        if size >= CHUNK_CHARS:
-            yield part
-            part, size = [], 0
-    if part:
-        yield part
+        return self.raw(ids).decode(errors="replace")
 
 
-_CODECS: dict[str, BpeCodec] = {}
+_CODECS: dict[tuple[str, bool], BpeCodec] = {}
 
 
-def _codec(definition: str) -> BpeCodec:
+def byte_pair_codec(definition: str, special: bool = True) -> BpeCodec:
     """The worker's codec for a vocabulary, built once."""
-    key = hashlib.sha256(definition.encode()).hexdigest()
+    key = hashlib.sha256(definition.encode()).hexdigest(), special
     if key not in _CODECS:
-        _CODECS[key] = BpeCodec(definition)
+        _CODECS[key] = BpeCodec(definition, special)
     return _CODECS[key]
 
 
@@ -214,13 +186,10 @@ def encode_text(vocabulary: str, column: str | Column = "text") -> Column:
     """Column of token ids of a text."""
 
     @F.arrow_udf("array<int>")
-    def encoded(texts: pa.Array) -> pa.Array:
-        codec, ids = _codec(vocabulary), []
-        for part in _batches(texts):
-            ids += codec.encode(part)
-        bounds = np.concatenate([[0], np.cumsum([len(x) for x in ids])])
-        values = np.concatenate([np.zeros(0, np.uint32), *ids]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in text_slices(texts):
+                yield list_array(byte_pair_codec(vocabulary).encode(part))
 
     return encoded(F.col(column) if isinstance(column, str) else column)
 
@@ -230,7 +199,7 @@ def decode_ids(vocabulary: str, column: str | Column) -> Column:
 
     @F.arrow_udf("string")
     def decoded(ids: pa.Array) -> pa.Array:
-        codec = _codec(vocabulary)
+        codec = byte_pair_codec(vocabulary)
         return pa.array([codec.decode(x.values.to_numpy()) if x.is_valid else None for x in ids], pa.string())
 
     return decoded(F.col(column) if isinstance(column, str) else column)
@@ -240,16 +209,16 @@ def round_trip(vocabulary: str, column: str | Column = "text") -> Column:
     """Column of ``n_tokens`` and SHA-256 digests of the ids (little-endian, 32 bits) and of the decoded text."""
 
     @F.arrow_udf("struct<n_tokens long, ids_sha256 string, decoded_sha256 string>")
-    def digests(texts: pa.Array) -> pa.Array:
-        codec, n, ids, decoded = _codec(vocabulary), [], [], []
-        for part in _batches(texts):
-            for own in codec.encode(part):
-                n.append(len(own))
-                ids.append(hashlib.sha256(own.astype("<u4").tobytes()).hexdigest())
-                decoded.append(hashlib.sha256(codec.decode(own).encode()).hexdigest())
-        return pa.StructArray.from_arrays(
-            [pa.array(n, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())],
-            ["n_tokens", "ids_sha256", "decoded_sha256"],
-        )
+    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = byte_pair_codec(vocabulary)
+        for texts in batches:
+            for part in text_slices(texts):
+                rows = codec.encode(part)
+                ids = [hashlib.sha256(row.astype("<u4").tobytes()).hexdigest() for row in rows]
+                decoded = [hashlib.sha256(codec.decode(row).encode()).hexdigest() for row in rows]
+                yield pa.StructArray.from_arrays(
+                    [pa.array([len(row) for row in rows], pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())],
+                    ["n_tokens", "ids_sha256", "decoded_sha256"],
+                )
 
     return digests(F.col(column) if isinstance(column, str) else column)
