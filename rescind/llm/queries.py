@@ -7,17 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from rescind.llm import (
+    alignment,
     bpe,
     decontaminate,
+    fill_in_middle,
     fingerprints,
     jaccard_join,
     line_dedup,
+    pieces,
     quality,
     secrets,
     token_counts,
     toxicity,
     url_filter,
 )
+from rescind.llm.storage import materialize
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -104,3 +108,41 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return described.select("doc_id", held_out().alias("held_out"), rules.score("s.").alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.3).cast("int")
     )
+
+
+def piece_model() -> bytes:
+    """The SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
+
+def piece_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece count of every document and digests of its ids and of the text they decode to."""
+    docs = table(spark, folder, "documents")
+    return docs.select("doc_id", pieces.round_trip(piece_model()).alias("t")).select("doc_id", "t.*")
+
+
+def rearranged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Form and cuts of every document's fill-in-the-middle text, with digests of it and of the text restored from it."""
+    docs = table(spark, folder, "documents").select("doc_id", fill_in_middle.fill_in_middle(seed=7).alias("t"))
+    return docs.select("doc_id", "t.*").select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restore("output", "form"), 256).alias("restored_sha256"),
+    )
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How the byte-level tokens and the pieces of every document group, and how common its links are in the corpus."""
+    docs = table(spark, folder, "documents")
+    aligned = docs.select("doc_id", alignment.align_text(byte_pair_vocabulary(), piece_model()).alias("t")).select("doc_id", "t.*")
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = materialize(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    scored = aligned.withColumn("s", alignment.score_links(alignment.count_links(aligned)))
+    return scored.select(
+        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "s.n_best", "s.count_sum", "groups_sha256"
+    )
