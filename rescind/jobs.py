@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from rescind import config as C
 from rescind.config import as_config
 from rescind.functions import expressions as X
-from rescind.operators import approx, classify, daily, merge, windows
-from rescind.plans import checks, drilldown, publish, refresh, reports
+from rescind.operators import approx, classify, daily, history, merge, windows
+from rescind.plans import checks, cohorts, drilldown, publish, refresh, reports
 from rescind.session import run_together, shared_folder
 from rescind.sources import (
     fiscal_fields,
@@ -449,6 +449,12 @@ def fiscal_cancellation_rollup(spark: SparkSession, tables_dir: str, as_of: AsOf
     return drilldown.fiscal_cancellation_rollup(r.lines, r.fiscal)
 
 
+def order_cancellation_cohorts(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Of the orders created in each fiscal week, how many were cancelled within how many days."""
+    r = report_inputs(spark, tables_dir, as_of)
+    return cohorts.order_cancellation_cohorts(r.orders, r.lines, r.fiscal, r.cfg)
+
+
 def cancellation_trend_restated(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     """The trend report on the current order lines, late changes included."""
     cfg = as_config(None, as_of)
@@ -482,6 +488,11 @@ def merge_item_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge.write_current_lines(spark, merged)
 
 
+def order_line_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each order line with the time it was valid; written to the shared folder."""
+    return history.write_history(spark, read_items(spark, tables_dir), read_updates(spark, tables_dir))
+
+
 def late_change_restatement(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     """Days and reasons whose cancelled value changed once the change feed was applied."""
     cfg = as_config(None, as_of)
@@ -517,9 +528,20 @@ def persist_cancellation_lines(spark: SparkSession, tables_dir: str, as_of: AsOf
     return refresh.persist_cancellation_lines(spark, read_items(spark, tables_dir), as_config(None, as_of))
 
 
+def _stored_inputs(spark: SparkSession, tables_dir: str, as_of: AsOf):
+    return refresh.stored_inputs(
+        spark, read_items(spark, tables_dir), read_orders(spark, tables_dir), read_calendar(spark, tables_dir), as_config(None, as_of)
+    )
+
+
 def publish_report_views(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
-    """Publish the seven reports as named views; one row per view with its row count."""
-    return publish.publish_report_views(spark, report_inputs(spark, tables_dir, as_of))
+    """Publish the seven reports as named views of this session; one row per view with its row count."""
+    return publish.publish_report_views(spark, *_stored_inputs(spark, tables_dir, as_of))
+
+
+def publish_lasting_reports(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Publish the seven reports in the catalog for all later sessions; one row per name with its rows and value."""
+    return publish.publish_lasting_reports(spark, *_stored_inputs(spark, tables_dir, as_of))
 
 
 def nightly_report_refresh(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:

@@ -121,8 +121,13 @@ def _stored_inputs(
     )
 
 
-def write_reports(spark: SparkSession, r: reports.ReportInputs, root: str) -> DataFrame:
-    """Write the seven reports of ``r`` to a new run folder and publish it; one row per report with its row count.
+def report_path(run: str, name: str, as_of: date) -> str:
+    """Where a run folder holds the rows of one report."""
+    return os.path.join(run, reports.VIEW_NAMES[name], f"as_of={as_of.isoformat()}")
+
+
+def store_reports(spark: SparkSession, r: reports.ReportInputs, root: str) -> str:
+    """Write the seven reports of ``r`` to a new run folder, make it the current one and return it.
 
     The summary is built from the weekly report as written.
     """
@@ -136,8 +141,14 @@ def write_reports(spark: SparkSession, r: reports.ReportInputs, root: str) -> Da
     weekly = read_as_of(spark, paths["weekly_totals"], as_of).drop("as_of")
     write_as_of(reports.summary_from_weekly(weekly, r.cfg.ly_rows), paths["weekly_summary_ly"], as_of)
     publish_run(spark, as_of, run, root, output_root(spark))
+    return run
+
+
+def write_reports(spark: SparkSession, r: reports.ReportInputs, root: str) -> DataFrame:
+    """``store_reports``, returning one row per report with its row count."""
+    as_of, run = r.cfg.as_of, store_reports(spark, r, root)
     counts = [
-        read_as_of(spark, paths[name], as_of)
+        spark.read.parquet(report_path(run, name, as_of))
         .agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(view).alias("report"), X.date_literal(as_of).alias("as_of"), "row_count")
         for name, view in reports.VIEW_NAMES.items()
@@ -168,6 +179,13 @@ def nightly_report_refresh(spark: SparkSession, tables_dir: str, cfg: ReportConf
     items = scan_order_items(spark, table_path(tables_dir, "store_order_items"))
     orders = scan_store_orders(spark, table_path(tables_dir, "store_orders"))
     calendar = scan_fiscal_calendar(spark, table_path(tables_dir, "fiscal_calendar"))
+    return write_reports(spark, *stored_inputs(spark, items, orders, calendar, cfg))
+
+
+def stored_inputs(
+    spark: SparkSession, items: DataFrame, orders: DataFrame, calendar: DataFrame, cfg: ReportConfig
+) -> tuple[reports.ReportInputs, str]:
+    """Report inputs over lines classified and stored once, and the output folder of runs over these tables."""
     root = input_root(spark, items, orders, calendar)
     # Checkpointing runs the calendar check once, before anything is written,
     # and lets all seven reports read the checked calendar without rechecking.
@@ -176,7 +194,7 @@ def nightly_report_refresh(spark: SparkSession, tables_dir: str, cfg: ReportConf
         partial(persist_cancellation_lines, spark, items, cfg, os.path.join(root, LINES_TABLE)),
         lambda: daily.daily_order_volumes(orders, cfg).checkpoint(),
     )
-    return write_reports(spark, _stored_inputs(spark, stored, orders, calendar, cfg, volumes), root)
+    return _stored_inputs(spark, stored, orders, calendar, cfg, volumes), root
 
 
 # Change feed ---------------------------------------------------------------------------------

@@ -67,20 +67,23 @@ def shared_folder(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def _input_place(df: DataFrame) -> str | None:
-    """Where ``df`` is stored: its file if there is one, else the folder that holds its first and last file.
+def _input_paths(df: DataFrame) -> list[str]:
+    """The paths that the files behind ``df`` were read from, as they were given to the reader.
 
-    The list of files stays in the JVM, however long it is.
+    A table keeps its path when it is rewritten, whatever number of files it then has.
     """
-    files = df._jdf.inputFiles()
-    if len(files) < 2:
-        return files[0] if len(files) else None
-    return os.path.commonprefix([files[0], files[len(files) - 1]]).rpartition("/")[0]
+    leaves, paths = df._jdf.queryExecution().analyzed().collectLeaves(), []
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.getClass().getSimpleName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            roots = leaf.relation().location().rootPaths()
+            paths += [roots.apply(k).toString() for k in range(roots.size())]
+    return paths
 
 
 def input_location(*frames: DataFrame) -> str:
     """A short digest of where ``frames`` are stored, the same after their content is replaced."""
-    places = [_input_place(df) or "memory" for df in frames]
+    places = [",".join(_input_paths(df)) or "memory" for df in frames]
     return hashlib.sha1("|".join(places).encode()).hexdigest()[:16]
 
 
@@ -101,8 +104,7 @@ def input_fingerprint(spark: SparkSession, *frames: DataFrame, extra: str = "")
     """
     parts = [extra]
     for df in frames:
-        place = _input_place(df)
-        parts.append(path_version(spark, place) if place else uuid.uuid4().hex)
+        parts += [path_version(spark, path) for path in _input_paths(df)] or [uuid.uuid4().hex]
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 

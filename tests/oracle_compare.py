@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["store_order_items", "store_orders", "order_item_updates", "fiscal_calendar"]
+TABLES = ["store_order_items", "store_orders", "order_item_updates", "store_order_packings", "fiscal_calendar"]
 
 
 def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:

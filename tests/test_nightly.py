@@ -96,3 +96,14 @@ def test_reports_follow_a_corrected_extract_and_its_changes(spark, scratch):
     assert lines.count() == jobs.cancellation_lines(spark, scratch, as_of).count()
     trend = _sorted(jobs.incremental_report_refresh(spark, scratch, as_of))
     assert _sorted(refresh.read_report(spark, "cancellation_trend", as_of).select(*reports.TREND_COLUMNS)) == trend
+
+
+def test_a_rewritten_table_keeps_its_place(spark, scratch):
+    """Stored results are replaced when a table of one part is written again, in one part or more."""
+    path = os.path.join(scratch, "store_order_items.parquet")
+    lines = spark.read.parquet(os.path.join(tables("sf0.001"), "store_order_items.parquet")).checkpoint()
+    places = set()
+    for parts in (1, 1, 3):
+        lines.repartition(parts).write.mode("overwrite").parquet(path)
+        places.add(refresh.input_root(spark, jobs.read_items(spark, scratch)))
+    assert len(places) == 1
