@@ -86,8 +86,7 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 def section_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document with its source as a heading, and of each of its lines."""
-    ranks = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    counted = token_counts.count_tokens(ranks, ["source", "text"])
+    counted = token_counts.count_tokens(byte_pair_vocabulary(), ["source", "text"])
     return table(spark, folder, "documents").select("doc_id", counted.alias("t")).select("doc_id", "t.*")
 
 

@@ -11,66 +11,58 @@ empty; each field has one line at least.
 
 from __future__ import annotations
 
-import base64
-from functools import lru_cache
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import Column, functions as F
 
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from rescind.llm.bpe import byte_pair_codec
+from rescind.llm.ragged import text_slices
+
 _SECTION = pa.struct(
     [("field", pa.string()), ("line", pa.int32()), ("start", pa.int32()), ("end", pa.int32()), ("n_tokens", pa.int32())]
 )
 RESULT = "struct<n_tokens long, sections array<struct<field string, line int, start int, end int, n_tokens int>>>"
 
 
-@lru_cache(maxsize=2)
-def _encoding(ranks: str) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The encoder of a rank file's text, and every token's length in bytes."""
-    tokens = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
-    lengths = np.zeros(max(tokens.values()) + 1, dtype=np.int64)
-    for token, rank in tokens.items():
-        lengths[rank] = len(token)
-    return tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=tokens, special_tokens={}), lengths
-
-
-def count_tokens(ranks: str, fields: list[str], crossing: str = "begins") -> Column:
+def count_tokens(vocabulary: str, fields: list[str], crossing: str = "begins") -> Column:
     """Column of ``n_tokens`` and ``sections`` over the string columns ``fields``.
 
-    ``ranks`` is the text of a tiktoken rank file. ``crossing`` says whether a token
-    counts where it ``begins`` or ``ends``. Spans are in code points of the joined record.
+    ``vocabulary`` is the text of a ``tokenizers`` JSON file; special tokens are plain text. ``crossing``
+    says whether a token counts where it ``begins`` or ``ends``. Spans are in code points of the joined record.
     """
     if crossing not in ("begins", "ends"):
         raise ValueError("crossing must be 'begins' or 'ends'")
+    texts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in fields]
+    # How many lines belong to each field.
+    breaks = F.array(*(F.length(t) - F.length(F.replace(t, F.lit("\n"), F.lit(""))) + 1 for t in texts))
 
     @F.arrow_udf(RESULT)
-    def counted(*columns: pa.Array) -> pa.Array:
-        encoding, lengths = _encoding(ranks)
-        totals, sections = [], {name: [] for name in _SECTION.names}
-        bounds = [0]
-        for values in zip(*columns):
-            parts = [(value.as_py() or "").split("\n") for value in values]
-            ids = np.array(encoding.encode_ordinary("\n".join(line for part in parts for line in part)), dtype=np.int64)
-            ends = np.cumsum(lengths[ids])
-            lines = [line for part in parts for line in part]
-            # Each line owns the break that follows it.
-            starts = np.cumsum([0, *(len(line.encode()) + 1 for line in lines[:-1])])
-            at = ends - lengths[ids] if crossing == "begins" else ends - 1
-            counts = np.bincount(np.searchsorted(starts, at, "right") - 1, minlength=len(lines))
-            chars = np.cumsum([0, *(len(line) + 1 for line in lines)])
-            totals.append(len(ids))
-            sections["field"] += [name for name, part in zip(fields, parts) for _ in part]
-            sections["line"] += [i for part in parts for i in range(len(part))]
-            sections["start"] += chars[:-1].tolist()
-            sections["end"] += (chars[1:] - 1).tolist()
-            sections["n_tokens"] += counts.tolist()
-            bounds.append(len(sections["line"]))
-        flat = pa.StructArray.from_arrays([pa.array(sections[f.name], f.type) for f in _SECTION], fields=list(_SECTION))
-        return pa.StructArray.from_arrays(
-            [pa.array(totals, pa.int64()), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), flat)],
-            ["n_tokens", "sections"],
-        )
+    def counted(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        codec = byte_pair_codec(vocabulary, special=False)
+        for column, line_counts in batches:
+            done = 0
+            for records in text_slices(column):
+                own = line_counts[done : done + len(records)].to_pylist()
+                done += len(records)
+                sections, bounds, encoded = {name: [] for name in _SECTION.names}, [0], codec.encode(records)
+                for record, ids, counts in zip(records, encoded, own):
+                    lines, ends = record.split("\n"), np.cumsum(codec.lengths[ids])
+                    # Each line owns the break that follows it.
+                    starts = np.cumsum([0, *(len(line.encode()) + 1 for line in lines[:-1])])
+                    at = ends - codec.lengths[ids] if crossing == "begins" else ends - 1
+                    chars = np.cumsum([0, *(len(line) + 1 for line in lines)])
+                    sections["field"] += [name for name, n in zip(fields, counts) for _ in range(n)]
+                    sections["line"] += [i for n in counts for i in range(n)]
+                    sections["start"] += chars[:-1].tolist()
+                    sections["end"] += (chars[1:] - 1).tolist()
+                    sections["n_tokens"] += np.bincount(np.searchsorted(starts, at, "right") - 1, minlength=len(lines)).tolist()
+                    bounds.append(len(sections["line"]))
+                flat = pa.StructArray.from_arrays([pa.array(sections[f.name], f.type) for f in _SECTION], fields=list(_SECTION))
+                yield pa.StructArray.from_arrays(
+                    [pa.array([len(ids) for ids in encoded], pa.int64()), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), flat)],
+                    ["n_tokens", "sections"],
+                )
 
-    return counted(*(F.col(c).cast("string") for c in fields))
+    return counted(F.concat_ws("\n", *texts), breaks)
