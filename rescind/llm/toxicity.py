@@ -26,10 +26,8 @@ from rescind.llm.calibration import fit_logistic
 from rescind.llm.storage import materialize
 from rescind.llm.words import Words, hash_words, not_letters
 
-#: Most labelled texts that training reads; beyond it, an even sample by id.
+#: Most labelled texts that training reads; beyond it, an even sample by id. It also bounds the words that the model holds.
 TRAINING_TEXTS = 500_000
-#: Most words the model keeps, those with the strongest evidence.
-VOCABULARY = 100_000
 #: Weight of the prior, in words.
 PRIOR_WORDS = 1000.0
 #: Least score, either way, that a word keeps.
@@ -218,8 +216,6 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", training_texts
     kept = (
         counts.withColumn("score", F.signum(odds) * (F.abs(odds) - 3 * error))
         .where(F.abs(odds) - 3 * error > LEAST_SCORE)
-        .orderBy(F.abs("score").desc(), "word")
-        .limit(VOCABULARY)
         .select("word", "score")
         .toPandas()
         .sort_values("word")
