@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from rescind.session import shared_folder
 
@@ -10,10 +12,27 @@ from rescind.session import shared_folder
 BROADCAST_ROWS = 1_000_000
 
 
+#: Bytes of rows that a task hands to Python at once, unless a single row has more.
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession):
+    """Bound the bytes of each batch that jobs started within send to Python, as long texts make 10,000 rows too many."""
+    before = spark.conf.get(_BATCH_SETTING, None)
+    spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_SETTING, before) if before else spark.conf.unset(_BATCH_SETTING)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """``df`` written to the cluster's shared checkpoint folder, so a lost executor loses no work."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    with small_batches(df.sparkSession):
+        return df.checkpoint()
 
 
 def broadcast_if_small(df: DataFrame, rows: int, limit: int = BROADCAST_ROWS) -> DataFrame:

@@ -169,14 +169,21 @@ def test_url_models_learn_digits_after_long_contexts(spark):
 
 
 @pytest.mark.parametrize("crossing", ["begins", "ends"])
-def test_section_counts_add_up(spark, crossing):
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), encoding="utf-8") as file:
-        ranks = file.read()
-    docs = corpus(spark, ["A line.\n\n\nÜber uns\n", None, "", "one"])
-    for row in docs.select("*", token_counts.count_tokens(ranks, ["source", "text"], crossing).alias("t")).collect():
+def test_section_counts_equal_a_plain_version(spark, crossing):
+    known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    known.encode_special_tokens = True
+    docs = corpus(spark, ["A line.\n\n\nÜber  uns\n", None, "", "one", "<|endoftext|>\n \n  x", "a\n" + " " * 2_000_000 + "b"])
+    found = docs.select("*", token_counts.count_tokens(queries.byte_pair_vocabulary(), ["source", "text"], crossing).alias("t"))
+    for row in found.collect():
         record = f"{row.source}\n{row.text or ''}"
-        assert sum(s.n_tokens for s in row.t.sections) == row.t.n_tokens
         assert "\n".join(record[s.start : s.end] for s in row.t.sections) == record
+        assert [(s.field, s.line) for s in row.t.sections] == [("source", 0), *(("text", i) for i in range(record.count("\n")))]
+        assert sum(s.n_tokens for s in row.t.sections) == row.t.n_tokens
+        if len(record) < 1000:
+            expected = [0] * len(row.t.sections)
+            for a, b in known.encode(record, add_special_tokens=False).offsets:
+                expected[record[: a if crossing == "begins" else b - 1].count("\n")] += 1
+            assert [s.n_tokens for s in row.t.sections] == expected, record
 
 
 def test_fingerprints_estimate_overlap(spark):
@@ -264,6 +271,13 @@ def test_learned_scores_on_held_out_texts(spark):
     assert all(toxic[i].passages for i, _, bad in held if bad and toxic[i].score >= 0.9)
 
 
+def test_every_telling_word_is_kept(spark):
+    words = [f"bad{i}" for i in range(110_000)]
+    rows = [" ".join(words[i % 2 :: 2]) if i < 24 else "ok " * 200_000 for i in range(60)]
+    labels = spark.createDataFrame([(i, int(i < 24)) for i in range(60)], "doc_id long, toxic int")
+    assert len(toxicity.fit(corpus(spark, rows), labels).words) >= 110_000
+
+
 def test_nothing_to_learn_from(spark):
     docs, none = corpus(spark, ["a text", None]), spark.createDataFrame([], "doc_id long, quality int, toxic int")
     scored = docs.select(toxicity.score_text(toxicity.fit(docs, none))["score"].alias("s"))
