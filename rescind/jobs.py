@@ -458,8 +458,7 @@ def order_cancellation_cohorts(spark: SparkSession, tables_dir: str, as_of: AsOf
 def cancellation_trend_restated(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     """The trend report on the current order lines, late changes included."""
     cfg = as_config(None, as_of)
-    changes = refresh.add_changes(read_updates(spark, tables_dir))
-    lines = refresh.current_cancellation_lines(read_items(spark, tables_dir), changes, cfg)
+    lines = refresh.current_cancellation_lines(read_items(spark, tables_dir), read_updates(spark, tables_dir), cfg)
     return reports.cancellation_trend(
         reports.ReportInputs(calendar=read_calendar(spark, tables_dir), orders=None, cfg=cfg, lines=lines)
     )
@@ -495,10 +494,7 @@ def order_line_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_change_restatement(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     """Days and reasons whose cancelled value changed once the change feed was applied."""
-    cfg = as_config(None, as_of)
-    items = read_items(spark, tables_dir)
-    merged = merge.merge_item_updates(items, read_updates(spark, tables_dir))
-    return refresh.late_change_restatement(items, merged, cfg)
+    return refresh.late_change_restatement(read_items(spark, tables_dir), read_updates(spark, tables_dir), as_config(None, as_of))
 
 
 def stream_item_updates_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

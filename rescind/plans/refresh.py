@@ -126,13 +126,17 @@ def report_path(run: str, name: str, as_of: date) -> str:
     return os.path.join(run, reports.VIEW_NAMES[name], f"as_of={as_of.isoformat()}")
 
 
-def store_reports(spark: SparkSession, r: reports.ReportInputs, root: str) -> str:
+def new_run(root: str) -> str:
+    """A run folder that nothing was written to yet."""
+    return os.path.join(root, "runs", uuid.uuid4().hex)
+
+
+def store_reports(spark: SparkSession, r: reports.ReportInputs, root: str, run: str | None = None) -> str:
     """Write the seven reports of ``r`` to a new run folder, make it the current one and return it.
 
     The summary is built from the weekly report as written.
     """
-    as_of = r.cfg.as_of
-    run = os.path.join(root, "runs", uuid.uuid4().hex)
+    as_of, run = r.cfg.as_of, run or new_run(root)
     paths = {name: os.path.join(run, view) for name, view in reports.VIEW_NAMES.items()}
     independent = [(name, fn) for name, fn in reports.REPORTS.items() if name != "weekly_summary_ly"]
     # Each report is a separate, day-sized job; submitting them together lets
@@ -200,12 +204,13 @@ def stored_inputs(
 # Change feed ---------------------------------------------------------------------------------
 
 
-def current_cancellation_lines(items: DataFrame, winners: DataFrame, cfg: ReportConfig) -> DataFrame:
-    """Classified lines of the current line table, given the latest change of every changed line.
+def current_cancellation_lines(items: DataFrame, changes: DataFrame, cfg: ReportConfig) -> DataFrame:
+    """Classified lines of the current line table, given the change feed or its stored ``add_changes``.
 
     Lines without a change are classified first, which leaves a few cancelled
     ones of which copies have to be removed. Only changed lines are merged.
     """
+    winners = merge.latest_versions(merge.change_candidates(changes))
     changed = winners.select("store_order_item_id")
     key = ["store_order_item_id", "return_reason"]
     unchanged = classify.cancellation_lines(
@@ -217,12 +222,12 @@ def current_cancellation_lines(items: DataFrame, winners: DataFrame, cfg: Report
 
 
 def add_changes(updates: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """The latest change of every changed line, deletes included, over ``updates`` and ``earlier`` ones.
+    """The first delivery of every change in ``updates`` and in the ``earlier`` batches.
 
-    ``earlier`` is the result for the batches before. The order of batches does not matter.
+    ``earlier`` is the result for the batches before. Every change is kept, as it may be delivered
+    again, altered, at any later time. The order of batches does not matter.
     """
-    changes = merge.change_candidates(updates)
-    return merge.latest_versions(changes if earlier is None else changes.unionByName(earlier))
+    return merge.first_deliveries(updates if earlier is None else updates.unionByName(earlier))
 
 
 def incremental_report_refresh(
@@ -242,29 +247,29 @@ def incremental_report_refresh(
     """
     cfg = as_config(cfg)
     root = input_root(spark, items, orders, calendar)
-    changes_path = os.path.join(root, LINE_CHANGES_TABLE, uuid.uuid4().hex)
-    add_changes(updates, earlier).write.parquet(changes_path)
-    winners = spark.read.parquet(changes_path)
-    lines = current_cancellation_lines(items, winners, cfg).checkpoint()
-    write_reports(spark, _stored_inputs(spark, lines, orders, calendar, cfg), root).collect()
-    publish_run(spark, cfg.as_of, changes_path, os.path.join(root, LINE_CHANGES_TABLE))
+    run = new_run(root)
+    add_changes(updates, earlier).write.parquet(os.path.join(run, LINE_CHANGES_TABLE))
+    changes = spark.read.parquet(os.path.join(run, LINE_CHANGES_TABLE))
+    lines = current_cancellation_lines(items, changes, cfg).checkpoint()
+    # Reports and changes become current together, so the next batch never starts from older changes.
+    store_reports(spark, _stored_inputs(spark, lines, orders, calendar, cfg), root, run)
     return read_report(spark, "cancellation_trend", cfg.as_of, root).select(*reports.TREND_COLUMNS)
 
 
 def read_changes(spark: SparkSession, root: str, as_of: date) -> DataFrame:
-    """The line changes that the last incremental refresh for ``as_of`` had applied."""
-    return spark.read.parquet(current_run(spark, as_of, os.path.join(root, LINE_CHANGES_TABLE)))
+    """The line changes behind the reports of the last incremental refresh for ``as_of``."""
+    return spark.read.parquet(os.path.join(current_run(spark, as_of, root), LINE_CHANGES_TABLE))
 
 
-def late_change_restatement(items: DataFrame, merged: DataFrame, cfg: ReportConfig | None = None) -> DataFrame:
-    """Days and reasons whose cancelled value changed once the line changes were applied.
+def late_change_restatement(items: DataFrame, changes: DataFrame, cfg: ReportConfig | None = None) -> DataFrame:
+    """Days and reasons whose cancelled value changed once the line ``changes`` were applied.
 
     A pair absent or null on one side differs from any value on the other; the
     change takes a missing value as 0.
     """
     cfg = as_config(cfg)
     before = daily.daily_reason_cost(classify.cancellation_lines(items, cfg)).withColumnRenamed("cost", "cost_before")
-    after = daily.daily_reason_cost(classify.cancellation_lines(merged, cfg)).withColumnRenamed("cost", "cost_after")
+    after = daily.daily_reason_cost(current_cancellation_lines(items, changes, cfg)).withColumnRenamed("cost", "cost_after")
     both = before.join(after, ["cancelled_date", "return_reason"], "full_outer")
     changed = ~F.col("cost_before").eqNullSafe(F.col("cost_after"))
     return both.where(changed).select(

@@ -7,17 +7,20 @@ batches, and overwrites it when Spark replays the batch after a stop. The
 stream's checkpoint records which batches are done, so a restart resumes
 where it stopped: nothing is lost and nothing is applied twice.
 
-Two tables are maintained:
+Two tables are maintained, and a third lets a batch find the extract's lines:
 
-* ``winners``: per batch, the latest version of each line the batch changed.
-  The current line table is the extract merged with all of them; merging
-  picks a maximum, so batch boundaries, redeliveries and late arrivals do not
-  change the result, and a late change never overwrites a newer one.
+* ``changes``: per batch, the first delivery of each of its changes. The current
+  line table is the extract merged with all of them. Merging takes the first delivery
+  of a change and the latest version of a line, so batch boundaries, redeliveries
+  (altered ones too) and late arrivals do not change the result, and a late change
+  never overwrites a newer one.
 * ``daily``: per batch, the change to value, line count and valued-line count
   of each (cancellation date, reason) pair caused by the batch, plus a base
   folder holding the extract's own figures. Summing the folders gives the live
   daily value per reason, old days included; pairs whose count drops to zero
   disappear.
+* ``extract``: the order lines in blocks of neighbouring ids, written once. A batch reads
+  only the blocks that hold its lines, mostly the latest ones, instead of the whole extract.
 
 No watermark is used: a change of any age must still be applied, so there is
 no point after which a line's state could be dropped.
@@ -40,6 +43,8 @@ from rescind.sources.schemas import ITEM_UPDATES, ORDER_ITEMS
 BASE_BATCH = -1
 # Batch folders are folded into one compacted folder after this many batches.
 COMPACT_EVERY = 32
+# Most folders that the extract's lines are kept in for single batches.
+LINE_BLOCKS = 1000
 
 
 def state_folder(spark: SparkSession, name: str, items: DataFrame, *key: str) -> str:
@@ -165,22 +170,10 @@ def _run(stream_df: DataFrame, checkpoint: str, handler) -> None:
 # The current line table ---------------------------------------------------------------
 
 
-def batch_winners(batch: DataFrame) -> DataFrame:
-    """Latest version per line among one batch's changes (candidate columns)."""
-    return merge.latest_versions(merge.change_candidates(batch))
-
-
-def fold_winners(winners: DataFrame) -> DataFrame:
-    """One winner per line from any number of batches' winners."""
-    return merge.latest_versions(winners.select(*merge.CANDIDATE_COLUMNS))
-
-
 def current_line_table(spark: SparkSession, items: DataFrame, root: str) -> DataFrame:
-    """The extract merged with every completed batch's winners."""
-    winners = read_batches(spark, root, "winners")
-    if winners is None:
-        return merge.merge_winners(items, spark.createDataFrame([], merge.change_candidates(_empty_feed(spark)).schema))
-    return merge.merge_winners(items, winners.select(*merge.CANDIDATE_COLUMNS))
+    """The extract merged with the changes of every completed batch."""
+    changes = read_batches(spark, root, "changes")
+    return merge.merge_item_updates(items, _empty_feed(spark) if changes is None else changes)
 
 
 def _empty_feed(spark: SparkSession) -> DataFrame:
@@ -201,8 +194,8 @@ def stream_item_updates_merge(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch_winners(batch).write.mode("overwrite").parquet(_batch_path(root, "winners", batch_id))
-        compact_if_due(spark, root, "winners", batch_id, compact_every, fold_winners)
+        merge.first_deliveries(batch).write.mode("overwrite").parquet(_batch_path(root, "changes", batch_id))
+        compact_if_due(spark, root, "changes", batch_id, compact_every, merge.first_deliveries)
 
     _run(feed_stream(spark, updates_source, max_files_per_trigger), os.path.join(root, "checkpoint"), handle)
     return current_line_table(spark, items, root)
@@ -254,6 +247,46 @@ def fold_contributions(parts: DataFrame) -> DataFrame:
     )
 
 
+def write_line_blocks(items: DataFrame, path: str, blocks: int = LINE_BLOCKS) -> None:
+    """Write the extract in at most ``blocks`` folders of neighbouring line ids."""
+    first, last = items.agg(F.min("store_order_item_id"), F.max("store_order_item_id")).first()
+    width = ((last or 0) - (first or 0)) // blocks + 1
+    blocked = items.withColumn("block", _block("store_order_item_id", first or 0, width))
+    described = blocked.withColumns({"first_id": F.lit(first or 0).cast("long"), "width": F.lit(width).cast("long")})
+    described.repartition("block").write.mode("overwrite").partitionBy("block").parquet(path)
+
+
+def _block(line_id: str, first: int, width: int):
+    return F.floor((F.col(line_id) - F.lit(first)) / F.lit(width)).cast("long")
+
+
+def find_lines(spark: SparkSession, path: str, ids: DataFrame) -> DataFrame:
+    """The extract's rows of the lines in ``ids``, from the blocks that hold them."""
+    table = spark.read.parquet(path)
+    layout = table.select("first_id", "width").first()
+    if layout is None:
+        return table.select(*ORDER_ITEMS.fieldNames())
+    # As many numbers as there are blocks, at most.
+    blocks = [r.block for r in ids.select(_block("store_order_item_id", *layout).alias("block")).distinct().where(f"block between 0 and {LINE_BLOCKS}").collect()]
+    return table.where(F.col("block").isin(blocks)).join(ids, "store_order_item_id", "left_semi").select(*ORDER_ITEMS.fieldNames())
+
+
+def before_and_after(spark: SparkSession, extract: str, earlier: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines that the changes ``new`` concern, as they were after the changes ``earlier`` and as they are now.
+
+    A new delivery may be older than the one known so far, and name another line. So the lines of
+    both count, and every change on these lines is judged by all its deliveries.
+    """
+    line, update = "store_order_item_id", "update_id"
+    again = earlier.join(new.select(update), update, "left_semi")
+    ids = new.select(line).unionByName(again.select(line)).distinct().checkpoint()
+    concerned = earlier.join(ids, line, "left_semi").select(update).unionByName(new.select(update)).distinct()
+    known = earlier.join(concerned, update, "left_semi").checkpoint()
+    lines = find_lines(spark, extract, ids).checkpoint()
+    states = [merge.change_candidates(changes).join(ids, line, "left_semi") for changes in (known, known.unionByName(new))]
+    return tuple(merge.merge_winners(lines, state) for state in states)
+
+
 def live_daily_reason_cost(
     spark: SparkSession,
     items: DataFrame,
@@ -266,32 +299,25 @@ def live_daily_reason_cost(
     """Maintain daily value per reason under ``root`` while the feed streams in.
 
     Each batch subtracts the contributions of its lines' previous versions and
-    adds those of their new versions. Previous versions come from the extract
-    and the winners of earlier batches, restricted to the batch's line ids.
+    adds those of their new versions.
     """
     cfg = as_config(cfg)
-    base = _batch_path(root, "daily", BASE_BATCH)
+    shared_folder(spark)
+    extract, base = os.path.join(root, "extract"), _batch_path(root, "daily", BASE_BATCH)
     if not _exists(spark, os.path.join(base, "_SUCCESS")):
-        no_changes = merge.merge_winners(items, merge.change_candidates(_empty_feed(spark)).limit(0))
-        contributions(no_changes, cfg, +1).write.mode("overwrite").parquet(base)
+        write_line_blocks(items, extract)
+        contributions(merge.merge_item_updates(items, _empty_feed(spark)), cfg, +1).write.mode("overwrite").parquet(base)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        new_winners = batch_winners(batch)
-        new_winners.write.mode("overwrite").parquet(_batch_path(root, "winners", batch_id))
-        ids = batch.select("store_order_item_id").distinct()
-        touched = items.join(ids, "store_order_item_id", "left_semi")
-        earlier = read_batches(spark, root, "winners", before=batch_id)
-        if earlier is None:
-            earlier = new_winners.limit(0)
-        earlier = earlier.select(*merge.CANDIDATE_COLUMNS).join(ids, "store_order_item_id", "left_semi")
-        before = merge.merge_winners(touched, earlier)
-        after = merge.merge_winners(touched, earlier.unionByName(new_winners.select(*merge.CANDIDATE_COLUMNS)))
+        merge.first_deliveries(batch).write.mode("overwrite").parquet(_batch_path(root, "changes", batch_id))
+        new = spark.read.schema(ITEM_UPDATES).parquet(_batch_path(root, "changes", batch_id))
+        earlier = read_batches(spark, root, "changes", before=batch_id)
+        earlier = _empty_feed(spark) if earlier is None else earlier.select(*ITEM_UPDATES.fieldNames())
+        before, after = before_and_after(spark, extract, earlier, new)
         delta = contributions(after, cfg, +1).unionByName(contributions(before, cfg, -1))
         delta.write.mode("overwrite").parquet(_batch_path(root, "daily", batch_id))
-        compact_if_due(spark, root, "winners", batch_id, compact_every, fold_winners)
+        compact_if_due(spark, root, "changes", batch_id, compact_every, merge.first_deliveries)
         compact_if_due(spark, root, "daily", batch_id, compact_every, fold_contributions)
-        batch.unpersist()
 
     _run(feed_stream(spark, updates_source, max_files_per_trigger), os.path.join(root, "checkpoint"), handle)
     return daily_from_contributions(read_batches(spark, root, "daily").drop("batch"))

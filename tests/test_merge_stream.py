@@ -104,8 +104,8 @@ def test_merge_matches_brute_force(feed):
 def test_merge_is_insensitive_to_batching(feed):
     items, updates = feed
     first, second = updates.where("update_id < 104"), updates.where("update_id >= 104")
-    winners = stream.batch_winners(first).unionByName(stream.batch_winners(second))
-    assert rows(merge.merge_winners(items, winners)) == rows(merge.merge_item_updates(items, updates))
+    changes = merge.first_deliveries(first).unionByName(merge.first_deliveries(second))
+    assert rows(merge.merge_item_updates(items, changes)) == rows(merge.merge_item_updates(items, updates))
 
 
 ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us"),
@@ -189,7 +189,7 @@ def test_compacted_stream_survives_stop_and_replay(spark, feed, scratch, every):
     for path in files[3:]:
         shutil.copy(path, incoming)
     stream.stream_item_updates_merge(spark, items, incoming, root, max_files_per_trigger=1, compact_every=every)
-    assert stream.latest_compaction(spark, root, "winners") is not None
+    assert stream.latest_compaction(spark, root, "changes") is not None
     commits = os.path.join(root, "checkpoint", "commits")
     last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
     for name in (last, f".{last}.crc"):
@@ -251,10 +251,30 @@ def test_merge_matches_brute_force_on_generated_feeds(spark, case):
 @given(case=extract_and_feed(), parts=st.integers(min_value=2, max_value=5))
 def test_changes_in_any_batches_equal_one_merge(spark, case, parts):
     extract, updates = case
-    updates = list({u[0]: u for u in reversed(updates)}.values())  # the first delivery of each change
     items = spark.createDataFrame(extract, schemas.ORDER_ITEMS)
-    winners = None
+    changes = None
     for part in range(parts):
         batch = spark.createDataFrame(updates[part::parts], schemas.ITEM_UPDATES)
-        winners = refresh.add_changes(batch, winners)
-    assert rows(merge.merge_winners(items, winners)) == brute_force(extract, updates)
+        changes = refresh.add_changes(batch, changes)
+    assert rows(merge.merge_item_updates(items, changes)) == brute_force(extract, updates)
+
+
+def test_altered_redeliveries_in_later_batches_change_nothing(spark, feed, scratch):
+    """The altered deliveries are made up: other quantities, other lines, and one that turns out to be the first."""
+    items, _ = feed
+    cfg = ReportConfig(as_of=date(2027, 1, 20))
+    cancelled = dict(cancelled=h(5), status="ItemCancelled")
+    batches = [
+        [change(1, h(10), 1, "U", h(3), qty=2, **cancelled), change(2, h(11), 3, "U", h(6), qty=3, **cancelled)],
+        [change(1, h(20), 1, "U", h(9), qty=99, **cancelled), change(2, h(5), 4, "U", h(7), qty=4, **cancelled)],
+        [change(1, h(30), 6, "U", h(9), qty=98, **cancelled), change(3, h(31), 6, "U", h(2), qty=5, **cancelled)],
+        [change(4, h(40), 6, "U", h(1), qty=7, **cancelled), change(2, h(41), 3, "D", h(9))],
+    ]
+    updates = [u for batch in batches for u in batch]
+    folder = os.path.join(scratch, "feed")
+    _write_feed_files(updates, folder, len(batches))
+    expected = brute_force(EXTRACT, updates)
+    assert rows(stream.stream_item_updates_merge(spark, items, folder, os.path.join(scratch, "merge"), 1, 2)) == expected
+    live = stream.live_daily_reason_cost(spark, items, folder, os.path.join(scratch, "live"), cfg, 1, 2)
+    merged = spark.createDataFrame(expected, schemas.ORDER_ITEMS)
+    assert rows(live) == rows(daily.daily_reason_cost(classify.cancellation_lines(merged, cfg)))
