@@ -18,7 +18,7 @@ from rescind import config as C
 from rescind.config import as_config
 from rescind.functions import expressions as X
 from rescind.operators import approx, classify, daily, history, merge, windows
-from rescind.plans import checks, cohorts, drilldown, publish, refresh, reports
+from rescind.plans import checks, cohorts, drilldown, drivers, packing, publish, quarantine, refresh, reports
 from rescind.session import run_together, shared_folder
 from rescind.sources import (
     fiscal_fields,
@@ -26,6 +26,7 @@ from rescind.sources import (
     scan_item_updates,
     scan_order_items,
     scan_store_orders,
+    scan_store_packings,
     table_path,
 )
 from rescind.streaming import item_updates as stream
@@ -449,6 +450,18 @@ def fiscal_cancellation_rollup(spark: SparkSession, tables_dir: str, as_of: AsOf
     return drilldown.fiscal_cancellation_rollup(r.lines, r.fiscal)
 
 
+def cancellation_deviation_drivers(spark: SparkSession, tables_dir: str, as_of: AsOf = None, k: int = 3) -> DataFrame:
+    """The stores that moved each day's cancelled value away from its baseline, and the items within them."""
+    return drivers.cancellation_deviation_drivers(read_items(spark, tables_dir), as_config(None, as_of), k)
+
+
+def repacking_share_restatement(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Store cancellation share over the orders packed each day, as seen that evening and as seen now."""
+    packings = scan_store_packings(spark, table_path(tables_dir, "store_order_packings"))
+    cfg = as_config(None, as_of)
+    return packing.repacking_share_restatement(daily.store_daily(_lines(spark, tables_dir, as_of)), packings, cfg)
+
+
 def order_cancellation_cohorts(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     """Of the orders created in each fiscal week, how many were cancelled within how many days."""
     r = report_inputs(spark, tables_dir, as_of)
@@ -478,6 +491,12 @@ def approx_store_cancellation_share(spark: SparkSession, tables_dir: str, as_of:
     return approx.approx_store_cancellation_share(r.lines, r.orders, r.cfg)
 
 
+def rolling_cancelled_orders(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Estimated distinct cancelled orders over the last 28 and 84 days, from daily summaries stored for ``as_of``."""
+    summaries = refresh.store_order_summaries(spark, read_items(spark, tables_dir), as_config(None, as_of))
+    return approx.rolling_cancelled_orders(summaries)
+
+
 # Change feed ------------------------------------------------------------------------
 
 
@@ -545,6 +564,13 @@ def nightly_report_refresh(spark: SparkSession, tables_dir: str, as_of: AsOf = N
     return refresh.nightly_report_refresh(spark, tables_dir, as_config(None, as_of))
 
 
+def order_line_quarantine(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Split the lines into accepted and rejected ones, report on the accepted, return what was rejected and why."""
+    return quarantine.order_line_quarantine(
+        spark, read_items(spark, tables_dir), read_orders(spark, tables_dir), read_calendar(spark, tables_dir), as_config(None, as_of)
+    )
+
+
 def incremental_report_refresh(spark: SparkSession, tables_dir: str, as_of: AsOf = None) -> DataFrame:
     """Apply the change feed, rewrite the seven reports for ``as_of``, return the new trend."""
     return refresh.incremental_report_refresh(

@@ -8,7 +8,7 @@ distinct (day, order) pair.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rescind.config import ReportConfig, as_config
@@ -45,3 +45,29 @@ def approx_store_cancellation_share(lines: DataFrame, orders: DataFrame, cfg: Re
         "cancelled_date",
         X.ratio("approx_store_orders", "approx_packed_orders").alias("approx_store_cancellation_ordershare"),
     )
+
+
+def daily_order_summaries(lines: DataFrame) -> DataFrame:
+    """One sketch of the distinct cancelled orders per cancellation date, to be stored and merged for any period."""
+    return lines.groupBy("cancelled_date").agg(F.hll_sketch_agg("external_order_id", SKETCH_LOG_REGISTERS).alias("orders"))
+
+
+def orders_in_period(summaries: DataFrame, first, last) -> DataFrame:
+    """Estimated distinct cancelled orders from ``first`` to ``last``, both included, from stored summaries."""
+    within = F.col("cancelled_date").between(X.date_literal(first), X.date_literal(last))
+    merged = F.hll_sketch_estimate(F.hll_union_agg("orders"))
+    return summaries.where(within).agg(F.coalesce(merged, F.lit(0)).cast("double").alias("approx_orders"))
+
+
+def rolling_cancelled_orders(summaries: DataFrame, periods: tuple[int, ...] = (28, 84)) -> DataFrame:
+    """Estimated distinct cancelled orders over the calendar days that end with each cancellation date.
+
+    The window is not partitioned: it holds one summary of bounded size per day of history.
+    """
+    day = F.datediff("cancelled_date", X.date_literal("1970-01-01"))
+
+    def estimate(days: int) -> Column:
+        merged = F.hll_union_agg("orders").over(Window.orderBy(day).rangeBetween(1 - days, 0))
+        return F.coalesce(F.hll_sketch_estimate(merged), F.lit(0)).cast("double").alias(f"approx_orders_{days}_days")
+
+    return summaries.select("cancelled_date", *map(estimate, periods))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rescind.config import ReportConfig, as_config, today_utc
 from rescind.functions import expressions as X
-from rescind.operators import classify, daily, merge, windows
+from rescind.operators import approx, classify, daily, merge, windows
 from rescind.plans import reports
 from rescind.session import input_fingerprint, input_location, run_together, shared_folder
 from rescind.sources import (
@@ -33,6 +33,7 @@ from rescind.sources import (
 )
 
 LINES_TABLE = "cancellation_lines"
+ORDER_SUMMARIES_TABLE = "daily_order_summaries"
 LINE_CHANGES_TABLE = "line_changes"
 
 
@@ -99,6 +100,14 @@ def persist_cancellation_lines(
     return read_as_of(spark, path, cfg.as_of).select(*classify.LINE_COLUMNS, "as_of")
 
 
+def store_order_summaries(spark: SparkSession, items: DataFrame, cfg: ReportConfig | None = None) -> DataFrame:
+    """Store one mergeable summary of the cancelled orders per date for ``as_of``, and return them as read back."""
+    cfg = as_config(cfg)
+    path = os.path.join(input_root(spark, items), ORDER_SUMMARIES_TABLE)
+    write_as_of(approx.daily_order_summaries(classify.cancellation_lines(items, cfg)), path, cfg.as_of)
+    return read_as_of(spark, path, cfg.as_of).drop("as_of")
+
+
 def _stored_inputs(
     spark: SparkSession,
     stored_lines: DataFrame,
@@ -131,10 +140,12 @@ def new_run(root: str) -> str:
     return os.path.join(root, "runs", uuid.uuid4().hex)
 
 
-def store_reports(spark: SparkSession, r: reports.ReportInputs, root: str, run: str | None = None) -> str:
+def store_reports(
+    spark: SparkSession, r: reports.ReportInputs, root: str, run: str | None = None, only_here: bool = False
+) -> str:
     """Write the seven reports of ``r`` to a new run folder, make it the current one and return it.
 
-    The summary is built from the weekly report as written.
+    With ``only_here`` it is current for readers who name ``root``, not for all others. The summary is built from the weekly report as written.
     """
     as_of, run = r.cfg.as_of, run or new_run(root)
     paths = {name: os.path.join(run, view) for name, view in reports.VIEW_NAMES.items()}
@@ -144,7 +155,7 @@ def store_reports(spark: SparkSession, r: reports.ReportInputs, root: str, run:
     run_together(*[partial(write_as_of, fn(r), paths[name], as_of) for name, fn in independent])
     weekly = read_as_of(spark, paths["weekly_totals"], as_of).drop("as_of")
     write_as_of(reports.summary_from_weekly(weekly, r.cfg.ly_rows), paths["weekly_summary_ly"], as_of)
-    publish_run(spark, as_of, run, root, output_root(spark))
+    publish_run(spark, as_of, run, root, *([] if only_here else [output_root(spark)]))
     return run
 
 

@@ -8,6 +8,7 @@ from rescind.sources.readers import (
     scan_item_updates,
     scan_order_items,
     scan_store_orders,
+    scan_store_packings,
     table_path,
     validated_calendar,
 )
@@ -20,6 +21,7 @@ __all__ = [
     "scan_item_updates",
     "scan_order_items",
     "scan_store_orders",
+    "scan_store_packings",
     "table_path",
     "validated_calendar",
 ]

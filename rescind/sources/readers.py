@@ -86,6 +86,11 @@ def scan_item_updates(spark: SparkSession, source: str | DataFrame) -> DataFrame
     return conform(_load(spark, source), schemas.ITEM_UPDATES, "order_item_updates")
 
 
+def scan_store_packings(spark: SparkSession, source: str | DataFrame) -> DataFrame:
+    """The packing log of the store orders with its declared columns."""
+    return conform(_load(spark, source), schemas.STORE_PACKINGS, "store_order_packings")
+
+
 def validated_calendar(calendar: DataFrame) -> DataFrame:
     """Fail any plan that reads a calendar with a repeated date or a missing field.
 

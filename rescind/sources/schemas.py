@@ -67,6 +67,15 @@ ITEM_UPDATES = _schema(
     *[(f.name, f.dataType) for f in ORDER_ITEMS.fields[1:15]],
 )
 
+# Packing log of the store orders: one row per packing or undone packing.
+STORE_PACKINGS = _schema(
+    ("packing_event_id", LongType()),
+    ("store_order_id", LongType()),
+    ("external_order_id", StringType()),
+    ("event", StringType()),
+    ("event_ts", TimestampNTZType()),
+)
+
 # The fiscal calendar as stored.
 FISCAL_CALENDAR = _schema(
     ("date", DateType()),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from conftest import odd_tables, tables
@@ -58,3 +58,22 @@ def test_error_bound_holds_on_days_of_any_size(spark, orders):
     )
     worst = approx.approx_daily_cancelled_orders(lines).selectExpr(f"max(abs(approx_cancelled_orders - {orders})) as off").first().off
     assert worst <= 0.05 * orders
+
+
+def test_stored_summaries_answer_for_any_period(spark):
+    folder = tables("sf0.01")
+    lines = jobs.cancellation_lines(spark, folder).select("cancelled_date", "external_order_id").distinct().toPandas()
+    found = {r.cancelled_date: r for r in jobs.rolling_cancelled_orders(spark, folder).collect()}
+    assert set(found) == set(lines.cancelled_date)
+
+    def exact(first, last):
+        return lines[(lines.cancelled_date >= first) & (lines.cancelled_date <= last)].external_order_id.nunique()
+
+    for day, row in found.items():
+        for days in (28, 84):
+            known = exact(day - timedelta(days=days - 1), day)
+            assert abs(row[f"approx_orders_{days}_days"] - known) <= 0.05 * known, (day, days)
+    summaries = approx.daily_order_summaries(jobs.cancellation_lines(spark, folder))
+    quarter = date(2024, 1, 1), date(2024, 3, 31)
+    assert abs(approx.orders_in_period(summaries, *quarter).first()[0] - exact(*quarter)) <= 0.05 * exact(*quarter)
+    assert approx.orders_in_period(summaries, date(1950, 1, 1), date(1950, 1, 2)).first()[0] == 0
