@@ -101,6 +101,27 @@ def test_jaccard_classes_equal_brute_force(spark, texts, monkeypatch, direct):
     assert found == {i: (len(sets[i]), names[i]) for i in range(len(texts))}
 
 
+def test_large_sets_are_linked_exactly(spark):
+    rng = random.Random(16)
+    words = sentence(rng, 4_000).split()
+    passage, docs = " ".join(words[:900]), [" ".join(words)]
+    for changed in (40, 110, 125, 400):  # each changed word removes five shingles
+        own = list(words)
+        for at in range(10, 4_000, 4_000 // changed):
+            own[at] = f"new{at}"
+        docs.append(" ".join(own))
+    docs += [f"{passage} {sentence(rng, n)}" for n in (1_000, 3_000, 3_100, 3_200)]
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, docs)]
+    names = list(range(len(docs)))
+    for _ in names:
+        for i, j in itertools.product(range(len(docs)), repeat=2):
+            if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
+                names[i] = names[j] = min(names[i], names[j])
+    found = jaccard_join.near_duplicate_classes(corpus(spark, docs)).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(names))
+    assert len(set(names)) < len(names) - 1
+
+
 def test_overlaps_survive_replaced_words(spark):
     rng = random.Random(1)
     items = [sentence(rng, 30), "too short", None, ""]
