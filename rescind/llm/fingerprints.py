@@ -2,9 +2,10 @@
 
 Each five-word shingle is hashed once. The hash picks one of ``BINS`` bins and every bin
 keeps its smallest value. An empty bin borrows from a filled one that a fixed random
-sequence of probes finds first, the same for every text (optimal densification). Of each
-bin the four lowest bits are kept, as one hexadecimal digit. Unrelated bins agree once in
-sixteen times by chance, which ``likeness`` corrects.
+sequence of probes finds first, the same for every text (optimal densification). Each bin's
+value is hashed together with the bin's number, so that bins with the same borrowed value
+agree or differ independently, and the four lowest bits are kept, as one hexadecimal digit.
+Unrelated bins agree once in sixteen times by chance, which ``likeness`` corrects.
 
 Words are lower-cased and split at white space; a text with fewer than five is one
 shingle as a whole. A text without words, or null, has the fingerprint of dashes: it is
@@ -19,8 +20,8 @@ from rescind.llm.storage import plain_text
 
 BINS = 128
 WORDS = 5
-#: Documents between two neighbouring cuts of the id range, about.
-GROUP = 2_000
+#: Documents between two neighbouring cuts of the id range, about, and most groups that the cuts make.
+GROUP, GROUPS = 2_000, 50_000
 _SEED = 17
 
 
@@ -46,7 +47,7 @@ def _bin(value: Column) -> Column:
 
 def _from_hashes(hashes: Column) -> Column:
     fronts = F.filter(hashes, lambda h, i: (i == 0) | (_bin(h) != _bin(F.get(hashes, i - 1))))
-    filled = F.map_from_arrays(F.transform(fronts, _bin), F.transform(fronts, lambda h: F.hex(h.bitwiseAND(15))))
+    filled = F.map_from_arrays(F.transform(fronts, _bin), fronts)
     return F.transform(F.array(filled), _from_filled)[0]
 
 
@@ -66,10 +67,12 @@ def _densified(bins: Column) -> Column:
         turns = F.transform(F.sequence(F.lit(first), F.lit(last)), lambda turn: probe(b, turn))
         return F.get(F.filter(turns, lambda x: x.isNotNull()), F.lit(0))
 
-    # Later probes are only made where the earlier ones found nothing.
-    return F.array_join(
-        F.transform(bins, lambda x, b: F.coalesce(x, borrowed(b, 0, 5), borrowed(b, 6, 29), borrowed(b, 30, BINS - 1))), ""
-    )
+    def digit(x: Column, b: Column) -> Column:
+        # Later probes are only made where the earlier ones found nothing.
+        value = F.coalesce(x, borrowed(b, 0, 5), borrowed(b, 6, 29), borrowed(b, 30, BINS - 1))
+        return F.hex(F.xxhash64(value, b).bitwiseAND(15))
+
+    return F.array_join(F.transform(bins, digit), "")
 
 
 def likeness(one: str | Column, other: str | Column) -> Column:
@@ -89,7 +92,7 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     """
     docs = docs.where("doc_id is not null")
     count, top = docs.agg(F.count("*"), F.max("doc_id")).first()
-    parts = count // GROUP + 1
+    parts = min(count // GROUP + 1, GROUPS)
     found = docs.agg(F.percentile_approx("doc_id", [i / parts for i in range(1, parts)] or [0.5], max(10_000, 10 * parts))).first()
     cuts = sorted({*(found[0] or []), top} if parts > 1 else {top})
     # One text constant is quicker to plan than an array of thousands.

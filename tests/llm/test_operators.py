@@ -5,6 +5,7 @@ All texts, labels, URLs and credentials here are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import os
 import random
@@ -218,8 +219,22 @@ def test_fingerprints_estimate_overlap(spark):
     assert fingerprints.compare_with_edited(corpus(spark, docs[:1])).count() == 1
 
 
-def test_next_document_across_groups(spark, monkeypatch):
+def test_different_short_texts_are_not_alike(spark):
+    rng = random.Random(17)
+    docs = list({sentence(rng, 1 + i % 3) + str(i) for i in range(400)}) + [None, "é" * 7, "", "x " * 500_001]
+    rows = {r.doc_id: r for r in fingerprints.compare_with_edited(corpus(spark, docs)).collect()}
+    assert max(r.near_next for r in rows.values()) <= 0.3
+    for i, text in enumerate(docs):
+        text, following = text or "", docs[i - 1] or ""
+        half = len(text) // 2
+        edited = text[: len(text) - half] + following[:half]
+        assert rows[i].n_chars == len(text) and rows[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+
+
+@pytest.mark.parametrize("groups", [50_000, 3])
+def test_next_document_across_groups(spark, monkeypatch, groups):
     monkeypatch.setattr(fingerprints, "GROUP", 7)
+    monkeypatch.setattr(fingerprints, "GROUPS", groups)
     ids = random.Random(4).sample(range(10**9), 100)
     found = fingerprints.with_next(spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string"), ["text"])
     order = sorted(ids, reverse=True)
