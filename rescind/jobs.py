@@ -9,7 +9,7 @@ merge) write under the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from rescind import config as C
 from rescind.config import as_config
 from rescind.functions import expressions as X
 from rescind.operators import approx, classify, daily, history, merge, windows
-from rescind.plans import checks, cohorts, drilldown, drivers, packing, publish, quarantine, refresh, reports
+from rescind.plans import checks, cohorts, drilldown, drivers, packing, publish, quarantine, refresh, reports, revision
 from rescind.session import run_together, shared_folder
 from rescind.sources import (
     fiscal_fields,
@@ -477,6 +477,19 @@ def cancellation_trend_restated(spark: SparkSession, tables_dir: str, as_of: AsO
     )
 
 
+def cancellation_trend_revision(
+    spark: SparkSession, tables_dir: str, as_of: AsOf = None, since: datetime | None = None
+) -> DataFrame:
+    """Rows of ``cancellation_trend_restated`` altered by the line changes that arrived from ``since`` on.
+
+    By default these are the changes since the start of the day before ``as_of``.
+    """
+    cfg = as_config(None, as_of)
+    since = since or datetime.combine(cfg.report_day - timedelta(days=1), time())
+    fiscal = fiscal_fields(read_calendar(spark, tables_dir))
+    return revision.trend_revision(read_items(spark, tables_dir), read_updates(spark, tables_dir), fiscal, since, cfg)
+
+
 # Approximate dashboards ------------------------------------------------------------
 
 

@@ -57,12 +57,15 @@ def not_collected_rule(cfg: ReportConfig) -> Column:
     )
 
 
+def rejected_upfront(cfg: ReportConfig) -> Column:
+    """Whether a delivery line was turned down at once: created soon after the order, on an original shipment."""
+    soon = X.minutes_crossed("order_date", "do_created") < F.lit(cfg.upfront_minutes)
+    return soon & X.no_parent_shipment("parent_shipment_id")
+
+
 def delivery_reason(cfg: ReportConfig) -> Column:
     """Upfront rejection or store rejection; an unknown condition takes the store rejection."""
-    upfront = (X.minutes_crossed("order_date", "do_created") < F.lit(cfg.upfront_minutes)) & X.no_parent_shipment(
-        "parent_shipment_id"
-    )
-    return F.when(upfront, F.lit(C.UPFRONT_REJECTION)).otherwise(F.lit(C.HD_STORE_REJECTION))
+    return F.when(rejected_upfront(cfg), F.lit(C.UPFRONT_REJECTION)).otherwise(F.lit(C.HD_STORE_REJECTION))
 
 
 def collect_reason() -> Column:
@@ -89,6 +92,14 @@ def classify_home_delivery(items: DataFrame, cfg: ReportConfig | None = None) ->
     return items.where(delivery_rule(cfg)).select(*_line_shape(), delivery_reason(cfg).alias("return_reason"))
 
 
+def upfront_rejections(items: DataFrame, cfg: ReportConfig | None = None) -> DataFrame:
+    """The upfront rejections among ``cancellation_lines``, from the delivery store's lines alone."""
+    cfg = as_config(cfg)
+    return items.where(delivery_rule(cfg) & rejected_upfront(cfg)).select(
+        *_line_shape(), F.lit(C.UPFRONT_REJECTION).alias("return_reason")
+    )
+
+
 def classify_click_collect(items: DataFrame, cfg: ReportConfig | None = None) -> DataFrame:
     """Cancelled click-and-collect lines labelled store rejection or free delivery."""
     cfg = as_config(cfg)

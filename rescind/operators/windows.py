@@ -16,7 +16,7 @@ from rescind.functions import expressions as X
 CHRONOLOGICAL = ["year", "period", "week"]
 
 
-def trailing_mean(value: str, by: str, order: str, rows: int) -> Column:
+def trailing_mean(value: str, by: str | list[str], order: str, rows: int) -> Column:
     """Mean of the non-null ``value`` over the ``rows`` rows before the current one.
 
     Rows, not days: a day without that key takes no slot. A null value takes a
@@ -27,16 +27,18 @@ def trailing_mean(value: str, by: str, order: str, rows: int) -> Column:
     return X.ratio(F.sum(value).over(frame), F.count(value).over(frame))
 
 
-def trailing_baselines(daily_reason: DataFrame, long_rows: int = 84, short_rows: int = 28) -> DataFrame:
-    """Add ``moving_cost`` (long frame) and ``moving_cost_4_weeks`` (short frame) per reason.
+def trailing_baselines(
+    daily_reason: DataFrame, long_rows: int = 84, short_rows: int = 28, by: str | list[str] = "return_reason"
+) -> DataFrame:
+    """Add ``moving_cost`` (long frame) and ``moving_cost_4_weeks`` (short frame) per reason, or per ``by``.
 
     Both frames share one partitioning and order, so Spark evaluates them in a
     single window operator after one sort.
     """
     return daily_reason.select(
         "*",
-        trailing_mean("cost", "return_reason", "cancelled_date", long_rows).alias("moving_cost"),
-        trailing_mean("cost", "return_reason", "cancelled_date", short_rows).alias("moving_cost_4_weeks"),
+        trailing_mean("cost", by, "cancelled_date", long_rows).alias("moving_cost"),
+        trailing_mean("cost", by, "cancelled_date", short_rows).alias("moving_cost_4_weeks"),
     )
 
 

@@ -74,10 +74,13 @@ class ReportInputs:
 
     def __post_init__(self) -> None:
         self.cfg = as_config(self.cfg)
+        self.upfront_lines = self.lines
         if self.lines is None:
             if self.items is None:
                 raise ValueError("ReportInputs needs order lines or stored cancellation lines")
             self.lines = classify.cancellation_lines(self.items, self.cfg)
+            # Upfront rejections alone need neither the other stores' lines nor the other rules' columns.
+            self.upfront_lines = classify.upfront_rejections(self.items, self.cfg)
         self.fiscal = fiscal_fields(self.calendar)
 
     @property
@@ -104,7 +107,8 @@ class ReportInputs:
         return self.orders
 
 
-def _fiscal_label(df: DataFrame) -> DataFrame:
+def with_fiscal_label(df: DataFrame) -> DataFrame:
+    """Add the label of the row's fiscal year, period and week."""
     return df.withColumn("fy_period_week", X.fiscal_week_label("year", "period", "week"))
 
 
@@ -112,7 +116,7 @@ def cancellation_trend(r: ReportInputs) -> DataFrame:
     """Daily value per reason with 84- and 28-row trailing baselines and deviations."""
     cfg = r.cfg
     trend = windows.with_deviations(windows.trailing_baselines(r.daily_reason, cfg.long_rows, cfg.short_rows))
-    return _fiscal_label(windows.join_fiscal_calendar(trend, r.fiscal)).select(*TREND_COLUMNS)
+    return with_fiscal_label(windows.join_fiscal_calendar(trend, r.fiscal)).select(*TREND_COLUMNS)
 
 
 def store_share_daily(r: ReportInputs) -> DataFrame:
@@ -127,7 +131,7 @@ def store_share_daily(r: ReportInputs) -> DataFrame:
 
 def upfront_share_daily(r: ReportInputs) -> DataFrame:
     """Upfront-rejected value per date and distinct upfront orders over orders created."""
-    joined = daily.join_daily_denominator(daily.upfront_daily(r.lines), r.created, "created_date")
+    joined = daily.join_daily_denominator(daily.upfront_daily(r.upfront_lines), r.created, "created_date")
     return joined.select(
         "cancelled_date",
         "upfront_cancellation_amount",
@@ -188,7 +192,7 @@ def combined_amount_share(r: ReportInputs) -> DataFrame:
             + F.col("upfront_cancellation_ordershare"),
         }
     )
-    return _fiscal_label(windows.join_fiscal_calendar(totals, r.fiscal)).select(*COMBINED_COLUMNS)
+    return with_fiscal_label(windows.join_fiscal_calendar(totals, r.fiscal)).select(*COMBINED_COLUMNS)
 
 
 def cancellation_dates(r: ReportInputs) -> DataFrame:
@@ -227,7 +231,7 @@ def weekly_rollup(r: ReportInputs) -> DataFrame:
 
 def weekly_totals(r: ReportInputs) -> DataFrame:
     """Fiscal-week totals of cancelled orders, orders packed and cancelled value."""
-    return _fiscal_label(weekly_rollup(r).withColumn("date_range", X.week_range_label("week_end_date"))).select(
+    return with_fiscal_label(weekly_rollup(r).withColumn("date_range", X.week_range_label("week_end_date"))).select(
         *WEEKLY_COLUMNS
     )
 
@@ -261,7 +265,7 @@ def weekly_reason_cost(r: ReportInputs) -> DataFrame:
         F.sum("cost").cast(X.MONEY).alias("cost")
     )
     lagged = windows.year_ago(weekly, ["cost"], r.cfg.ly_rows, by="return_reason")
-    return _fiscal_label(lagged.withColumn("date_range", X.week_range_label("week_end_date"))).select(
+    return with_fiscal_label(lagged.withColumn("date_range", X.week_range_label("week_end_date"))).select(
         *WEEKLY_REASON_COLUMNS
     )
 

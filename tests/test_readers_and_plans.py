@@ -60,6 +60,14 @@ def test_trend_scans_order_lines_once_with_pushed_filter(spark):
         assert unused not in read, read
 
 
+def test_upfront_share_reads_the_delivery_store_alone(spark):
+    plan = _plan(jobs.upfront_cancellation_share(spark, tables("sf0.001"), as_of=CFG.as_of))
+    (scan,) = [line for line in plan.splitlines() if "FileScan" in line and "store_order_items" in line]
+    assert "EqualTo(str_id,9999)" in scan
+    for unused in ("modification_description", "ship_status", "quantity_ready_to_collect"):
+        assert unused not in scan
+
+
 def test_no_python_in_report_plans(spark):
     r = jobs.report_inputs(spark, tables("sf0.001"), CFG.as_of)
     for name, df in reports.build_reports(r).items():
