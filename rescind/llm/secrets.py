@@ -4,12 +4,15 @@ Three kinds are found by pattern: values assigned to names such as ``password``
 (``assign``), access key ids (``access``) and long hexadecimal strings (``hex``).
 
 Further strings of 20 or more key characters (``random``) are put through a battery of
-tests. Writing seldom switches between lower case, upper case, digits and signs, so the
-number of such runs gives the chance that a string of its length is writing. A string is
-reported if that chance stands out among all strings of all documents (Benjamini and
-Hochberg's bound on the share of false finds, under which longer strings prove more), and
-if nothing speaks against chance as its author: its characters are spread evenly over the
-alphabet of its inferred encoding (chi-squared test), and neighbours are not correlated.
+tests. Three ask how likely writing is to look like that, paths, slugs and names such as
+``getUserName`` included: in writing, words and numbers are long (runs), some letters are
+rare (two-cell chi-squared in its likelihood form), and vowels and consonants alternate
+(serial correlation). Each bounds that chance by the length of the string, and their product
+is the chance that the string is writing. A string is reported if it stands out among all
+strings of all documents (Benjamini and Hochberg's bound on the share of false finds, under
+which longer strings prove more), and if nothing speaks against chance as its author: its
+characters are spread evenly over the alphabet of its inferred encoding (chi-squared), and
+the codes of neighbours are not correlated.
 
 Null and empty texts hold no secrets. Positions count code points, ends are exclusive.
 """
@@ -30,10 +33,11 @@ PATTERNS = (
     ("hex", "[0-9a-f]{32,}", 0, 32),
 )
 STRINGS = "[A-Za-z0-9+/_=-]{20,}"
-#: Share of adjacent characters in writing that are of different classes, generously.
-SWITCHES = 0.08
+#: In writing, with a margin: share of places where a word or number begins, share of rare letters
+#: among all, and share of neighbouring letters of which one is a vowel.
+BEGINNINGS, RARE, ALTERNATING = 0.17, 0.08, 0.62
 #: Largest expected share of false finds among the random strings.
-FALSE_FINDS = 0.001
+FALSE_FINDS = 0.01
 #: Standard errors beyond which a test speaks against chance, at about one in a thousand.
 LIMIT = 3.2
 _SPAN = "array<struct<start:int,end:int,value:string>>"
@@ -60,13 +64,28 @@ def spans(text: Column, pattern: str, group: int, least: int) -> Column:
     return F.when(F.rlike(text, F.lit(pattern)), found).otherwise(F.array()).cast(_SPAN)
 
 
+def _log_chance(count: Column, places: Column, share: float, above: bool = True) -> Column:
+    """Log of an upper bound on the chance of ``count`` or more (or fewer) hits at ``places`` where each has the chance ``share``."""
+    found = F.greatest(F.least(F.try_divide(count, places), F.lit(1 - 1e-9)), F.lit(1e-9))
+    surprise = found * F.log(found / share) + (1 - found) * F.log((1 - found) / (1 - share))
+    telling = found > share if above else found < share
+    return F.when((places > 0) & telling, -places * surprise).otherwise(0.0)
+
+
 def writing_log_chance(value: Column) -> Column:
-    """Log of an upper bound on the chance that writing switches character classes as often as ``value``."""
-    places = (F.length(value) - 1).cast("double")
-    runs = F.regexp_count(value, F.lit("[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+"))
-    share = F.least((runs - 1) / places, F.lit(1 - 1e-9))
-    surprise = share * F.log(share / SWITCHES) + (1 - share) * F.log((1 - share) / (1 - SWITCHES))
-    return F.when(share <= SWITCHES, 0.0).otherwise(-places * surprise)
+    """Log of an upper bound on the chance that writing has words as short, letters as rare and vowels as clustered."""
+
+    def test(letters: Column) -> Column:
+        words = F.regexp_count(value, F.lit("[A-Z]?[a-z]+|[A-Z]+|[0-9]+"))
+        rare = F.regexp_count(letters, F.lit("[jkqvwxyz]"))
+        changes = F.regexp_count(letters, F.lit("[aeiou]+|[^aeiou]+")) - 1
+        return (
+            _log_chance(words - 1, F.length(value) - 1, BEGINNINGS)
+            + _log_chance(rare, F.length(letters), RARE)
+            + _log_chance(changes, F.length(letters) - 1, ALTERNATING, above=False)
+        )
+
+    return _with(F.lower(F.regexp_replace(value, "[^A-Za-z]", "")), test)
 
 
 def alphabet_size(value: Column) -> Column:

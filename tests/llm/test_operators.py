@@ -263,6 +263,22 @@ def test_secrets_by_pattern_and_by_chance(spark):
         assert found[i].spans == ",".join(s for *_, s in sorted(spans)), i
 
 
+def test_random_strings_stand_out_from_paths_and_names(spark):
+    rng = random.Random(18)
+    known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).get_vocab()
+    words = sorted(w[1:] for w, i in known.items() if i < 20_000 and re.fullmatch("Ġ[a-z]{3,11}", w))
+    upper, digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    alphabets = [upper + "234567", upper.lower() + digits, upper + upper.lower() + digits, upper + upper.lower() + digits + "+/"]
+    texts = []
+    for _ in range(300):
+        some = rng.choices(words, k=6)
+        texts += [f"news/{rng.randint(1990, 2030)}/{rng.randint(10, 12)}/{'-'.join(some[:4])}", "-".join(some), "".join(map(str.title, some)), "_".join(some).upper()]
+        texts += ["".join(rng.choices(alphabet, k=32)) for alphabet in alphabets]
+    found = {r.doc_id for r in secrets.find_secrets(corpus(spark, texts)).collect() if any(s.kind == "random" for s in r.secrets)}
+    shares = [sum(i in found for i in range(kind, len(texts), 8)) / 300 for kind in range(8)]
+    assert max(shares[:4]) < 0.01 and min(shares[4:]) >= 0.9, shares
+
+
 def test_maximal_segments_by_brute_force():
     rng = random.Random(8)
     for _ in range(200):
