@@ -27,7 +27,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     """Texts without the runs of lines that stood in an earlier document; those left with no text go."""
     cut = line_dedup.remove_repeated_lines(docs)
     return (
-        cut.where("removed_runs is null or trim(text) <> ''")
+        cut.where(F.col("removed_runs").isNull() | F.col("text").rlike("\\S"))
         .withColumn("n_chars", F.when(F.col("removed_runs").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long")))
         .select(*docs.columns)
     )
