@@ -344,3 +344,18 @@ def test_empty_tables(spark):
     assert jaccard_join.near_duplicate_classes(docs).count() == 0
     assert decontaminate.find_overlaps(docs, items).count() == 0
     assert secrets.find_secrets(docs).count() == 0
+    assert fingerprints.compare_with_edited(docs).collect() == []
+    for encoded in (bpe.round_trip(queries.byte_pair_vocabulary()), token_counts.count_tokens(queries.byte_pair_vocabulary(), ["source", "text"])):
+        assert docs.select(encoded).collect() == []
+
+
+def test_repeated_rows_and_missing_ids(spark):
+    item = sentence(random.Random(19), 40)
+    rows = [(1, item), (1, item), (2, "password=made-up-1"), (2, "password=made-up-1"), (None, item), (None, None)]
+    docs = spark.createDataFrame([(i, t, "en", "made up", 0, "x") for i, t in rows], f"{SCHEMA}, fingerprint string")
+    assert sorted(r.doc_id for r in fingerprints.compare_with_edited(docs).collect()) == [1, 1, 2, 2]
+    found = secrets.summarize(secrets.find_secrets(docs)).collect()
+    assert sorted((r.doc_id or 0, r.n_assign) for r in found) == [(0, 0), (0, 0), (1, 0), (1, 0), (2, 1), (2, 1)]
+    items = spark.createDataFrame([(0, item), (0, item), (None, None)], "item_id long, text string")
+    kept = decontaminate.remove_contaminated(docs, items).where("doc_id is not null")
+    assert [r.doc_id for r in kept.collect()] == [2, 2] and kept.columns == docs.columns
