@@ -112,6 +112,7 @@ def test_large_sets_are_linked_exactly(spark):
             own[at] = f"new{at}"
         docs.append(" ".join(own))
     docs += [f"{passage} {sentence(rng, n)}" for n in (1_000, 3_000, 3_100, 3_200)]
+    docs += [f"{docs[0]} {sentence(rng, n)}" for n in (400, 1_300, 1_400)]  # twice as many places in their signatures
     sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, docs)]
     names = list(range(len(docs)))
     for _ in names:
