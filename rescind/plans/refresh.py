@@ -294,7 +294,7 @@ def late_change_restatement(items: DataFrame, changes: DataFrame, cfg: ReportCon
 
 # Backfill -----------------------------------------------------------------------------
 
-# As_of days computed together in one plan; a stopped backfill redoes at most one chunk.
+# As_of days written together; a stopped backfill redoes at most one chunk.
 BACKFILL_CHUNK_DAYS = 31
 BACKFILL_SCHEMA = (
     "year int, period int, week int, date_range string, cancelled_orders bigint, total_orders bigint, "
@@ -307,18 +307,16 @@ def _as_of_range(bucket: Column, last: date) -> Column:
     return F.explode(F.sequence(bucket, X.date_literal(last))).alias("as_of")
 
 
-def daily_totals_by_as_of(
+def first_counts(
     items: DataFrame, orders: DataFrame, first: date, last: date, cfg: ReportConfig | None = None
-) -> DataFrame:
-    """``daily_cancellation_totals`` for every as_of from ``first`` to ``last``, in one plan.
+) -> tuple[DataFrame, DataFrame]:
+    """New cancelled orders and value, and new packed orders, per date and first as_of that counts them.
 
     Lines and store orders are classified once, for ``last``; each row carries
     the first as_of that counts it (``first_as_of``), raised to ``first`` for
-    the history every run shares. Figures are aggregated per (date, first
-    as_of) and each aggregate is expanded over the as_of days it reaches, so
-    the expansion is day-sized (dates times days in the range) whatever the
-    order volume. An order counts on a date from the earliest first as_of of
-    its lines there; a line's cost from its own.
+    the history every run shares. An order counts on a date from the earliest
+    first as_of of its lines there; a line's cost from its own. Both results
+    are day-sized (dates times days in the range) whatever the order volume.
     """
     cfg = as_config(cfg, last)
     floor = X.date_literal(first)
@@ -328,10 +326,9 @@ def daily_totals_by_as_of(
     per_order_bucket = lines.groupBy("cancelled_date", "external_order_id", "bucket").agg(
         F.sum("cost").alias("cost_sum"),
         F.count("cost").alias("cost_count"),
-        F.count(F.lit(1)).alias("row_count"),
     )
     order_first = F.min("bucket").over(Window.partitionBy("cancelled_date", "external_order_id"))
-    per_bucket = (
+    cancelled = (
         per_order_bucket.withColumn("is_order_first", F.col("bucket") == order_first)
         .groupBy("cancelled_date", "bucket")
         .agg(
@@ -340,15 +337,6 @@ def daily_totals_by_as_of(
             F.sum("cost_count").alias("cost_count"),
         )
     )
-    cancelled = (
-        per_bucket.select("*", _as_of_range(F.col("bucket"), last))
-        .groupBy("cancelled_date", "as_of")
-        .agg(
-            F.sum("new_orders").alias("cancelled_orders"),
-            F.when(F.sum("cost_count") > 0, F.sum("cost_sum")).cast(X.MONEY).alias("cancellation_amount"),
-        )
-    )
-
     packing = orders.where(X.in_window("do_packing", cfg.start_ts, cfg.cutoff)).select(
         X.day_of("do_packing").alias("cancelled_date"),
         "external_order_id",
@@ -359,11 +347,31 @@ def daily_totals_by_as_of(
         .agg(F.min("bucket").alias("bucket"))
         .groupBy("cancelled_date", "bucket")
         .agg(F.count(F.lit(1)).alias("new_orders"))
-        .select("*", _as_of_range(F.col("bucket"), last))
+    )
+    return cancelled, packed
+
+
+def daily_totals_by_as_of(cancelled: DataFrame, packed: DataFrame, first: date, last: date) -> DataFrame:
+    """``daily_cancellation_totals`` for every as_of from ``first`` to ``last``.
+
+    ``cancelled`` and ``packed`` are the ``first_counts`` of a range that holds these days. Each
+    count is expanded over the as_of days that it reaches.
+    """
+
+    def reached(counts: DataFrame) -> DataFrame:
+        since = F.greatest("bucket", X.date_literal(first))
+        return counts.where(F.col("bucket") <= X.date_literal(last)).select("*", _as_of_range(since, last))
+
+    totals = (
+        reached(cancelled)
         .groupBy("cancelled_date", "as_of")
-        .agg(F.sum("new_orders").alias("total_orders"))
+        .agg(
+            F.sum("new_orders").alias("cancelled_orders"),
+            F.when(F.sum("cost_count") > 0, F.sum("cost_sum")).cast(X.MONEY).alias("cancellation_amount"),
+        )
     )
-    return cancelled.join(packed, ["cancelled_date", "as_of"], "left").select(
+    volumes = reached(packed).groupBy("cancelled_date", "as_of").agg(F.sum("new_orders").alias("total_orders"))
+    return totals.join(volumes, ["cancelled_date", "as_of"], "left").select(
         "as_of", "cancelled_date", "cancelled_orders", "total_orders", "cancellation_amount"
     )
 
@@ -372,7 +380,14 @@ def weekly_totals_by_as_of(
     items: DataFrame, orders: DataFrame, calendar: DataFrame, first: date, last: date, cfg: ReportConfig | None = None
 ) -> DataFrame:
     """``weekly_totals`` for every as_of from ``first`` to ``last``, with ``as_of``, in one plan."""
-    per_day = daily_totals_by_as_of(items, orders, first, last, cfg)
+    return weekly_totals_from_counts(*first_counts(items, orders, first, last, cfg), calendar, first, last)
+
+
+def weekly_totals_from_counts(
+    cancelled: DataFrame, packed: DataFrame, calendar: DataFrame, first: date, last: date
+) -> DataFrame:
+    """``weekly_totals_by_as_of`` from the ``first_counts`` of a range that holds these days."""
+    per_day = daily_totals_by_as_of(cancelled, packed, first, last)
     with_weeks = windows.join_fiscal_calendar(per_day, fiscal_fields(calendar))
     weekly = with_weeks.groupBy("as_of", "year", "period", "week", "week_end_date").agg(
         F.sum("cancelled_orders").alias("cancelled_orders"),
@@ -409,11 +424,11 @@ def report_as_of_backfill(
 ) -> DataFrame:
     """Weekly totals as they stood on each ``as_of`` from ``first_as_of`` to ``last_as_of``.
 
-    The range is cut into chunks of ``chunk_days`` days; each chunk is one
-    plan (``weekly_totals_by_as_of``) written as ``as_of`` partitions with
-    dynamic overwrite, then marked done. A restarted backfill skips the
-    marked chunks and rewrites a chunk it was stopped in, so it ends with
-    the same rows and no as_of twice.
+    The order tables are read once, into day-sized counts. The range is cut
+    into chunks of ``chunk_days`` days; each is expanded from these counts,
+    written as ``as_of`` partitions with dynamic overwrite, then marked done.
+    A restarted backfill skips the marked chunks and rewrites a chunk it was
+    stopped in, so it ends with the same rows and no as_of twice.
     """
     last = date.fromisoformat(last_as_of) if isinstance(last_as_of, str) else (last_as_of or today_utc())
     first = date.fromisoformat(first_as_of) if isinstance(first_as_of, str) else (first_as_of or last - timedelta(days=6))
@@ -422,13 +437,20 @@ def report_as_of_backfill(
     root = os.path.join(output_root(spark), "backfill", f"weekly_totals-{digest}")
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
+    fs = jvm.org.apache.hadoop.fs.Path(root).getFileSystem(conf)
+    open_chunks = []
     for lo, hi in _chunks(first, last, max(1, chunk_days)):
         marker = jvm.org.apache.hadoop.fs.Path(os.path.join(root, "_chunks", f"{lo.isoformat()}_{hi.isoformat()}"))
-        fs = marker.getFileSystem(conf)
-        if fs.exists(marker):
-            continue
+        if not fs.exists(marker):
+            open_chunks.append((lo, hi, marker))
+    if open_chunks:
+        shared_folder(spark)
+        counts = first_counts(items, orders, open_chunks[0][0], open_chunks[-1][1], cfg)
+        if len(open_chunks) > 1:
+            counts = run_together(*[df.checkpoint for df in counts])
+    for lo, hi, marker in open_chunks:
         (
-            weekly_totals_by_as_of(items, orders, calendar, lo, hi, cfg)
+            weekly_totals_from_counts(*counts, calendar, lo, hi)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("as_of")

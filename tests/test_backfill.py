@@ -97,6 +97,20 @@ def test_stopped_backfill_resumes_to_the_same_rows(spark, scratch):
     assert _sorted(part) == _sorted(r for r in once if r.as_of <= date(2026, 12, 25))
 
 
+def test_long_backfill_reads_the_orders_once(spark, scratch, monkeypatch):
+    folder = tables("sf0.001")
+    items, orders, cal = jobs.read_items(spark, folder), jobs.read_orders(spark, folder), jobs.read_calendar(spark, folder)
+    ranges, real = [], refresh.first_counts
+    monkeypatch.setattr(refresh, "first_counts", lambda *a: ranges.append(a[2:4]) or real(*a))
+    first, last = date(2026, 10, 5), date(2027, 1, 2)
+    cfg = ReportConfig(start_ts=datetime(2026, 6, 1))  # its own folder, so nothing is done yet
+    got = refresh.report_as_of_backfill(spark, items, orders, cal, first, last, cfg=cfg).collect()
+    assert ranges == [(first, last)]
+    for day in (first, date(2026, 11, 5), date(2026, 12, 6), last):  # the first and last days of chunks among them
+        alone = reports.weekly_totals(reports.ReportInputs(calendar=cal, items=items, orders=orders, cfg=cfg.with_as_of(day)))
+        assert _sorted(r[:-1] for r in got if r.as_of == day) == _sorted(alone.collect())
+
+
 def test_backfill_before_any_data_is_empty(spark):
     folder = tables("sf0.001")
     items, orders, cal = jobs.read_items(spark, folder), jobs.read_orders(spark, folder), jobs.read_calendar(spark, folder)
