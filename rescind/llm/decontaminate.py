@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from rescind.llm.storage import broadcast_if_small, materialize, plain_text
+from rescind.llm.storage import broadcast_if_small, materialize, plain_text, with_ids, without_ids
 
 #: Masks of six words each. Whichever three of ``WINDOW`` words are replaced, one of the masks fits between them.
 MASKS = ("111111", "111001011", "11010111", "1101100011", "1110000000111")
@@ -65,7 +65,7 @@ def find_overlaps(docs: DataFrame, items: DataFrame) -> DataFrame:
         .distinct()
     )
     touched = materialize(hits.select("doc_id").distinct())
-    read = texts.join(broadcast_if_small(touched, touched.count()), "doc_id", "left_semi")
+    read = with_ids(docs, touched).select("doc_id", word_hashes(plain_text()).alias("words"))
     first, length = F.greatest("first_word", F.lit(0)), F.size("item_words")
     skipped = first - F.col("first_word")
     pairs = (
@@ -97,4 +97,4 @@ def find_overlaps(docs: DataFrame, items: DataFrame) -> DataFrame:
 def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that overlap with an item."""
     found = materialize(find_overlaps(docs, items).select("doc_id").distinct())
-    return docs.join(broadcast_if_small(found, found.count()), "doc_id", "left_anti").select(*docs.columns)
+    return without_ids(docs, found)
